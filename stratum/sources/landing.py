@@ -120,3 +120,46 @@ def matched_partitions(source: DataFrame, spec: TableSpec) -> list[tuple[str, ..
         if m:
             found.add(tuple(unquote(v) for v in m.groups()))
     return sorted(found)
+
+
+def file_headers(spark: SparkSession, spec: TableSpec, lake: str,
+                 globs: tuple[str, ...] | None = None) -> DataFrame:
+    """The first line of every landing file of the selected folders.
+
+    Lines are read as text with their file and split offset.  A file's first
+    line is the earliest line read from the split that starts at offset 0, so
+    each task finds the headers of its own files and only one line per file
+    is shuffled.
+    """
+    root = entity_root(spec, lake)
+    text = spark.read.option("basePath", root).text(source_paths(spec, lake, globs or ("year=*/month=*",)))
+    lines = text.select(
+        "value", "year", "month",
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("line_order"),
+    ).where(F.col("block_start") == 0)
+    return lines.groupBy("file_path", "year", "month").agg(
+        F.min_by("value", "line_order").alias("header"))
+
+
+def header_check(spark: SparkSession, spec: TableSpec, lake: str,
+                 globs: tuple[str, ...] | None = None) -> DataFrame:
+    """One row per landing file: its header, the declared header and where they first differ.
+
+    ``first_mismatch`` is the 1-based position of the first header field that
+    differs from the declared column (null when the header matches), so a
+    reordered, renamed or missing column is flagged before a load binds
+    fields by position.
+    """
+    expected = F.array(*[F.lit(c) for c in spec.columns])
+    found = F.transform(F.split(F.col("header"), ","), lambda x: F.trim(F.regexp_replace(x, '^"|"$', "")))
+    n = max(len(spec.columns), 1)
+    positions = F.sequence(F.lit(1), F.greatest(F.size(found), F.lit(n)))
+    first = F.array_min(F.filter(
+        positions, lambda i: ~F.get(found, i - 1).eqNullSafe(F.get(expected, i - 1))))
+    return file_headers(spark, spec, lake, globs).select(
+        F.lit(spec.entity).alias("table_name"), "file_path", "year", "month", "header",
+        F.lit(",".join(spec.columns)).alias("expected_header"),
+        first.isNull().alias("matches"), first.cast("int").alias("first_mismatch"),
+    )
