@@ -46,3 +46,5 @@ SELECT stock_item_id, valid_from, unit_price, previous_price,
        (CAST(unit_price AS DOUBLE) - CAST(previous_price AS DOUBLE)) / CAST(previous_price AS DOUBLE) * 100 AS change_pct
 FROM h WHERE n = 1 OR unit_price IS DISTINCT FROM previous_price
 """
+
+CUSTOMER_HISTORY_MERGE_SQL = "SELECT DISTINCT ON (CustomerID, ValidFrom) * FROM sales_customer"
