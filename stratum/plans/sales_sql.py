@@ -173,3 +173,36 @@ SELECT year, month, customer_category_id,
        CAST(sum(amount) AS DECIMAL(18,2)) AS amount
 FROM j GROUP BY ROLLUP (year, month, customer_category_id)
 """
+
+FREQUENT_ITEM_PAIRS_SQL = f"""
+WITH l AS ({LATEST_LINE_SQL}),
+i AS ({LATEST_INVOICE_SQL}),
+b AS (
+  SELECT DISTINCT {p('l.InvoiceID', 'bigint')} AS invoice_id, {p('l.StockItemID', 'bigint')} AS item
+  FROM l WHERE {p('l.StockItemID', 'bigint')} IS NOT NULL
+    AND {p('l.InvoiceID', 'bigint')} IN (
+      SELECT {p('InvoiceID', 'bigint')} FROM i WHERE NOT coalesce({p('IsCreditNote', 'boolean')}, FALSE))),
+n AS (SELECT count(DISTINCT invoice_id) AS n FROM b),
+ic AS (SELECT item, count(*) AS c FROM b GROUP BY 1),
+pc AS (SELECT x.item AS item_a, y.item AS item_b, count(*) AS invoice_count
+       FROM b x JOIN b y ON x.invoice_id = y.invoice_id AND x.item < y.item GROUP BY 1, 2)
+SELECT item_a, item_b, invoice_count, invoice_count / n.n AS support, invoice_count / ic.c AS confidence
+FROM pc, n, ic WHERE ic.item = pc.item_a AND invoice_count >= 0.001 * n.n
+"""
+
+BILL_TO_ROOT_SQL = f"""
+WITH RECURSIVE c AS (
+  SELECT {p('CustomerID', 'bigint')} AS id, {p('BillToCustomerID', 'bigint')} AS bill_to
+  FROM ({CURRENT_CUSTOMER_SQL})),
+walk AS (
+  SELECT id AS start, id AS node, 0 AS depth, FALSE AS stop FROM c
+  UNION ALL
+  SELECT w.start, c2.id, w.depth + 1, FALSE
+  FROM walk w JOIN c c1 ON c1.id = w.node JOIN c c2 ON c2.id = c1.bill_to
+  WHERE c1.bill_to <> c1.id AND w.depth < (SELECT count(*) FROM c)),
+last AS (SELECT start, arg_max(node, depth) AS node, max(depth) AS depth FROM walk GROUP BY 1)
+SELECT l.start AS customer_id,
+       CASE WHEN l.depth >= (SELECT count(*) FROM c) THEN NULL ELSE l.node END AS root_customer_id,
+       CASE WHEN l.depth >= (SELECT count(*) FROM c) THEN NULL ELSE CAST(l.depth AS INT) END AS depth
+FROM last l
+"""
