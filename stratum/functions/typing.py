@@ -107,9 +107,18 @@ def present(c: Column) -> Column:
 
 def parse(c: Column, type_name: str) -> Column:
     """Parse landing text into ``type_name``; null when missing or unparseable."""
-    t = present(c)
     if type_name == "string":
-        return F.when(F.upper(F.trim(c)) == "NULL", F.lit(None).cast("string")).otherwise(c)
+        return keep_text(c)
+    return parse_present(present(c), type_name)
+
+
+def keep_text(c: Column) -> Column:
+    """Text column rule: unchanged, except that the text ``NULL`` becomes null."""
+    return F.when(F.upper(F.trim(c)) == "NULL", F.lit(None).cast("string")).otherwise(c)
+
+
+def parse_present(t: Column, type_name: str) -> Column:
+    """Parse an already trimmed, non-missing text ``t`` (see :func:`present`)."""
     if type_name in ("bigint", "int", "smallint"):
         return _guarded(t, INT_PATTERN, type_name)
     if type_name.startswith("decimal"):
@@ -138,25 +147,41 @@ def fails(c: Column, type_name: str) -> Column:
     return present(c).isNotNull() & parse(c, type_name).isNull()
 
 
-def first_bad_column(types: dict[str, str]) -> Column:
-    """Name of the first column, in table order, whose value fails to parse."""
-    checks = [F.when(fails(F.col(name), t), F.lit(name)) for name, t in types.items() if t != "string"]
-    return F.coalesce(*checks) if checks else F.lit(None).cast("string")
-
-
-def typed_columns(types: dict[str, str]) -> list[Column]:
-    return [parse(F.col(name), t).alias(name) for name, t in types.items()]
+def _staged(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Original text, plus each typed column parsed once, plus the first failing column.
+
+    Trimming, parsing and the failure test are separate projections, so each
+    value is trimmed and parsed exactly once and every projection stays small
+    enough for whole-stage code generation.
+    """
+    names = list(types)
+    trimmed = df.select(*[F.col(c) for c in names],
+                        *[present(F.col(c)).alias(f"_p{i}") for i, c in enumerate(names)
+                          if types[c] != "string"])
+    parsed = trimmed.select(
+        *[F.col(c) for c in names],
+        *[F.col(f"_p{i}") for i, c in enumerate(names) if types[c] != "string"],
+        *[(keep_text(F.col(c)) if types[c] == "string" else parse_present(F.col(f"_p{i}"), types[c]))
+          .alias(f"_v{i}") for i, c in enumerate(names)],
+    )
+    checks = [F.when(F.col(f"_p{i}").isNotNull() & F.col(f"_v{i}").isNull(), F.lit(c))
+              for i, c in enumerate(names) if types[c] != "string"]
+    bad = F.coalesce(*checks) if checks else F.lit(None).cast("string")
+    return parsed.select(*[F.col(c) for c in names], *[F.col(f"_v{i}") for i in range(len(names))],
+                         bad.alias("bad_column"))
 
 
 def typed(df: DataFrame, types: dict[str, str]) -> DataFrame:
     """Rows whose every value parses, with typed columns (repeats kept)."""
-    return df.where(first_bad_column(types).isNull()).select(*typed_columns(types))
+    staged = _staged(df, types)
+    return staged.where(F.col("bad_column").isNull()).select(
+        *[F.col(f"_v{i}").alias(c) for i, c in enumerate(types)])
 
 
 def quarantine(df: DataFrame, types: dict[str, str]) -> DataFrame:
     """Rows with a value that does not parse: original text plus ``bad_column``."""
-    flagged = df.select(*[F.col(c) for c in types], first_bad_column(types).alias("bad_column"))
-    return flagged.where(F.col("bad_column").isNotNull())
+    staged = _staged(df, types)
+    return staged.where(F.col("bad_column").isNotNull()).select(*list(types), "bad_column")
 
 
 def duck_present(c: str) -> str:
