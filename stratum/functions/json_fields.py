@@ -46,7 +46,8 @@ def delivery_events(invoices: DataFrame) -> DataFrame:
 
 def returned_delivery_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flatten the delivery event log of every invoice's latest version."""
-    return delivery_events(invoice_latest(read_extract(spark, source_dir, "sales_invoice")))
+    return delivery_events(invoice_latest(read_extract(spark, source_dir, "sales_invoice"),
+                                          ["ReturnedDeliveryData"]))
 
 
 def tag_counts(items: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def tag_counts(items: DataFrame) -> DataFrame:
 
 def stock_item_tag_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count current stock items per tag."""
-    return tag_counts(stock_item_latest(read_extract(spark, source_dir, "warehouse_stock_item")))
+    return tag_counts(stock_item_latest(read_extract(spark, source_dir, "warehouse_stock_item"), ["Tags"]))
 
 
 def custom_fields(items: DataFrame) -> DataFrame:
@@ -79,7 +80,8 @@ def custom_fields(items: DataFrame) -> DataFrame:
 
 def stock_item_custom_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     """The CustomFields of every current stock item as columns."""
-    return custom_fields(stock_item_latest(read_extract(spark, source_dir, "warehouse_stock_item")))
+    return custom_fields(stock_item_latest(read_extract(spark, source_dir, "warehouse_stock_item"),
+                                           ["CustomFields"]))
 
 
 def delivery_points(customers: DataFrame) -> DataFrame:
@@ -95,4 +97,5 @@ def delivery_points(customers: DataFrame) -> DataFrame:
 
 def customer_delivery_points(spark: SparkSession, source_dir: str) -> DataFrame:
     """Longitude and latitude of every current customer's delivery location."""
-    return delivery_points(customer_latest(read_extract(spark, source_dir, "sales_customer")))
+    return delivery_points(customer_latest(read_extract(spark, source_dir, "sales_customer"),
+                                           ["DeliveryLocation", "DeliveryPostalCode"]))

@@ -37,24 +37,39 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataF
     return best.select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in cols])
 
 
-def invoice_latest(invoices: DataFrame) -> DataFrame:
-    """Latest version of every invoice, by LastEditedWhen as a timestamp."""
-    return latest_per_key(invoices, ["InvoiceID"], [as_timestamp("LastEditedWhen"), F.col("LastEditedWhen")])
+def _only(df: DataFrame, keep: list[str], columns: list[str] | None) -> DataFrame:
+    """``df`` cut down to ``columns`` plus the key and ordering columns, so scans prune the rest."""
+    if columns is None:
+        return df
+    return df.select(*dict.fromkeys(keep + list(columns)))
 
 
-def invoice_line_latest(lines: DataFrame) -> DataFrame:
+def invoice_latest(invoices: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Latest version of every invoice, by LastEditedWhen as a timestamp.
+
+    ``columns`` limits the result to the columns a caller needs (plus key and
+    order), which lets the scan skip the others, such as long comment texts.
+    """
+    df = _only(invoices, ["InvoiceID", "LastEditedWhen"], columns)
+    return latest_per_key(df, ["InvoiceID"], [as_timestamp("LastEditedWhen"), F.col("LastEditedWhen")])
+
+
+def invoice_line_latest(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per InvoiceLineID: the one with the greatest LastEditedWhen."""
-    return latest_per_key(lines, ["InvoiceLineID"], [as_timestamp("LastEditedWhen"), F.col("LastEditedWhen")])
+    df = _only(lines, ["InvoiceLineID", "LastEditedWhen"], columns)
+    return latest_per_key(df, ["InvoiceLineID"], [as_timestamp("LastEditedWhen"), F.col("LastEditedWhen")])
 
 
-def customer_latest(customers: DataFrame) -> DataFrame:
+def customer_latest(customers: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Current version of every customer: greatest ValidFrom."""
-    return latest_per_key(customers, ["CustomerID"], [as_timestamp("ValidFrom"), F.col("ValidFrom")])
+    df = _only(customers, ["CustomerID", "ValidFrom"], columns)
+    return latest_per_key(df, ["CustomerID"], [as_timestamp("ValidFrom"), F.col("ValidFrom")])
 
 
-def stock_item_latest(items: DataFrame) -> DataFrame:
+def stock_item_latest(items: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Current version of every stock item: greatest ValidFrom."""
-    return latest_per_key(items, ["StockItemID"], [as_timestamp("ValidFrom"), F.col("ValidFrom")])
+    df = _only(items, ["StockItemID", "ValidFrom"], columns)
+    return latest_per_key(df, ["StockItemID"], [as_timestamp("ValidFrom"), F.col("ValidFrom")])
 
 
 def versions_valid_at(df: DataFrame, key: str, as_of: str) -> DataFrame:
@@ -109,7 +124,8 @@ def customer_history_intervals(spark: SparkSession, source_dir: str) -> DataFram
     most a handful of versions, after the copies have been removed.
     """
     customers = read_extract(spark, source_dir, "sales_customer")
-    versions = distinct_versions(customers, ["CustomerID", "ValidFrom"]).select(
+    cut = customers.select("CustomerID", "ValidFrom", "CreditLimit", "IsOnCreditHold")
+    versions = distinct_versions(cut, ["CustomerID", "ValidFrom"]).select(
         parse(F.col("CustomerID"), "bigint").alias("customer_id"),
         as_timestamp("ValidFrom").alias("valid_from"),
         parse(F.col("CreditLimit"), "decimal(18,2)").alias("credit_limit"),
@@ -130,7 +146,8 @@ def customer_history_intervals(spark: SparkSession, source_dir: str) -> DataFram
 def stock_item_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every first version of an item and every version whose unit price changed."""
     items = read_extract(spark, source_dir, "warehouse_stock_item")
-    versions = distinct_versions(items, ["StockItemID", "ValidFrom"]).select(
+    cut = items.select("StockItemID", "ValidFrom", "UnitPrice")
+    versions = distinct_versions(cut, ["StockItemID", "ValidFrom"]).select(
         parse(F.col("StockItemID"), "bigint").alias("stock_item_id"),
         as_timestamp("ValidFrom").alias("valid_from"),
         parse(F.col("UnitPrice"), "decimal(18,2)").alias("unit_price"),

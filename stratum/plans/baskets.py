@@ -22,11 +22,11 @@ from stratum.sources.extracts import read_extract
 
 def baskets(lines: DataFrame, invoices: DataFrame) -> DataFrame:
     """Distinct (invoice_id, stock_item_id) of lines with an item, on invoices that are not credit notes."""
-    items = invoice_line_latest(lines).select(
+    items = invoice_line_latest(lines, ["InvoiceID", "StockItemID"]).select(
         parse(F.col("InvoiceID"), "bigint").alias("invoice_id"),
         parse(F.col("StockItemID"), "bigint").alias("stock_item_id"),
     ).where(F.col("stock_item_id").isNotNull())
-    sales = invoice_latest(invoices).select(
+    sales = invoice_latest(invoices, ["IsCreditNote"]).select(
         parse(F.col("InvoiceID"), "bigint").alias("invoice_id"),
         parse(F.col("IsCreditNote"), "boolean").alias("is_credit_note"),
     ).where(~F.coalesce(F.col("is_credit_note"), F.lit(False))).select("invoice_id")

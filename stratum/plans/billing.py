@@ -72,7 +72,7 @@ def resolve_roots(edges: DataFrame) -> DataFrame:
 
 def bill_to_root(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every current customer's ultimate payer and the number of bill-to links to it."""
-    current = customer_latest(read_extract(spark, source_dir, "sales_customer"))
+    current = customer_latest(read_extract(spark, source_dir, "sales_customer"), ["BillToCustomerID"])
     edges = current.select(parse(F.col("CustomerID"), "bigint").alias("customer_id"),
                            parse(F.col("BillToCustomerID"), "bigint").alias("bill_to")).where(
         F.col("customer_id").isNotNull())

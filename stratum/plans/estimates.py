@@ -37,7 +37,7 @@ def approx_line_value_quantiles(spark: SparkSession, source_dir: str) -> DataFra
 
 def approx_heavy_hitter_items(spark: SparkSession, source_dir: str, share: float = 0.005) -> DataFrame:
     """Stock items on at least ``share`` of all invoice lines, with their line counts."""
-    lines = invoice_line_latest(read_extract(spark, source_dir, "sales_invoice_line")).where(
+    lines = invoice_line_latest(read_extract(spark, source_dir, "sales_invoice_line"), ["StockItemID"]).where(
         F.col("StockItemID").isNotNull())
     per_item = lines.groupBy(F.col("StockItemID").alias("stock_item_id")).agg(
         F.count(F.lit(1)).alias("line_count"))

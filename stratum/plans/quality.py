@@ -93,7 +93,8 @@ def column_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def orphan_invoice_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Invoice lines (latest row per line) whose InvoiceID no invoice extract holds."""
-    lines = invoice_line_latest(read_extract(spark, source_dir, "sales_invoice_line"))
+    lines = invoice_line_latest(read_extract(spark, source_dir, "sales_invoice_line"),
+                                ["InvoiceID", "year", "month"])
     invoice_ids = read_extract(spark, source_dir, "sales_invoice").select("InvoiceID").distinct()
     orphans = lines.join(invoice_ids, "InvoiceID", "left_anti")
     return orphans.select(F.col("InvoiceLineID").alias("invoice_line_id"),
@@ -107,7 +108,7 @@ def _missing(a: str, b: str, a_missing, b_missing) -> F.Column:
 
 def orphan_invoice_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest invoices whose customer or bill-to customer is in no customer extract."""
-    inv = invoice_latest(read_extract(spark, source_dir, "sales_invoice"))
+    inv = invoice_latest(read_extract(spark, source_dir, "sales_invoice"), ["CustomerID", "BillToCustomerID"])
     ids = small_side(read_extract(spark, source_dir, "sales_customer").select(
         F.col("CustomerID").alias("_id")).distinct())
     flagged = (
@@ -154,17 +155,20 @@ def invoice_item_totals_check(spark: SparkSession, source_dir: str) -> DataFrame
     A line counts as chiller when its item's current version says so; lines
     with a missing or unknown item count as dry.
     """
-    lines = invoice_line_latest(read_extract(spark, source_dir, "sales_invoice_line")).select(
+    lines = invoice_line_latest(read_extract(spark, source_dir, "sales_invoice_line"),
+                                ["InvoiceID", "StockItemID"]).select(
         parse(F.col("InvoiceID"), "bigint").alias("invoice_id"),
         parse(F.col("StockItemID"), "bigint").alias("stock_item_id"))
-    items = small_side(stock_item_latest(read_extract(spark, source_dir, "warehouse_stock_item")).select(
+    items = small_side(stock_item_latest(read_extract(spark, source_dir, "warehouse_stock_item"),
+                                         ["IsChillerStock"]).select(
         parse(F.col("StockItemID"), "bigint").alias("stock_item_id"),
         parse(F.col("IsChillerStock"), "boolean").alias("chiller")))
     flagged = lines.join(items, "stock_item_id", "left")
     counted = flagged.groupBy("invoice_id").agg(
         F.count(F.when(~F.coalesce(F.col("chiller"), F.lit(False)), F.lit(1))).cast("int").alias("dry_counted"),
         F.count(F.when(F.coalesce(F.col("chiller"), F.lit(False)), F.lit(1))).cast("int").alias("chiller_counted"))
-    inv = invoice_latest(read_extract(spark, source_dir, "sales_invoice")).select(
+    inv = invoice_latest(read_extract(spark, source_dir, "sales_invoice"),
+                         ["TotalDryItems", "TotalChillerItems"]).select(
         parse(F.col("InvoiceID"), "bigint").alias("invoice_id"),
         parse(F.col("TotalDryItems"), "int").alias("dry_stated"),
         parse(F.col("TotalChillerItems"), "int").alias("chiller_stated"))

@@ -32,7 +32,7 @@ def money(c) -> F.Column:
 
 def sales_lines(lines: DataFrame) -> DataFrame:
     """Kept invoice lines, typed: one per InvoiceLineID, latest edit."""
-    latest = invoice_line_latest(lines)
+    latest = invoice_line_latest(lines, ["InvoiceID", "StockItemID", "Quantity", "UnitPrice", "TaxAmount", "ExtendedPrice"])
     typed = latest.select(
         parse(F.col("InvoiceLineID"), "bigint").alias("invoice_line_id"),
         parse(F.col("InvoiceID"), "bigint").alias("invoice_id"),
@@ -50,7 +50,7 @@ def sales_lines(lines: DataFrame) -> DataFrame:
 
 def sales_invoices(invoices: DataFrame) -> DataFrame:
     """Latest version of every invoice, with the typed columns reports use."""
-    latest = invoice_latest(invoices)
+    latest = invoice_latest(invoices, ["CustomerID", "BillToCustomerID", "SalespersonPersonID", "DeliveryMethodID", "InvoiceDate", "IsCreditNote", "ConfirmedDeliveryTime"])
     return latest.select(
         parse(F.col("InvoiceID"), "bigint").alias("invoice_id"),
         parse(F.col("CustomerID"), "bigint").alias("customer_id"),
@@ -171,7 +171,8 @@ def customer_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_versions(customers: DataFrame) -> DataFrame:
     """Distinct customer versions with typed validity and category."""
-    return distinct_versions(customers, ["CustomerID", "ValidFrom"]).select(
+    cut = customers.select("CustomerID", "ValidFrom", "ValidTo", "CustomerCategoryID")
+    return distinct_versions(cut, ["CustomerID", "ValidFrom"]).select(
         parse(F.col("CustomerID"), "bigint").alias("customer_id"),
         as_timestamp("ValidFrom").alias("valid_from"),
         as_timestamp("ValidTo").alias("valid_to"),
@@ -180,7 +181,8 @@ def customer_versions(customers: DataFrame) -> DataFrame:
 
 
 def category_versions(categories: DataFrame) -> DataFrame:
-    return distinct_versions(categories, ["CustomerCategoryID", "ValidFrom"]).select(
+    cut = categories.select("CustomerCategoryID", "ValidFrom", "ValidTo", "CustomerCategoryName")
+    return distinct_versions(cut, ["CustomerCategoryID", "ValidFrom"]).select(
         parse(F.col("CustomerCategoryID"), "int").alias("customer_category_id"),
         as_timestamp("ValidFrom").alias("cat_from"),
         as_timestamp("ValidTo").alias("cat_to"),
@@ -236,7 +238,7 @@ def top_items_per_year(spark: SparkSession, source_dir: str, top: int = 10) -> D
 
 
 def current_categories(customers: DataFrame) -> DataFrame:
-    current = customer_latest(customers)
+    current = customer_latest(customers, ["CustomerCategoryID"])
     return current.select(
         parse(F.col("CustomerID"), "bigint").alias("customer_id"),
         parse(F.col("CustomerCategoryID"), "int").alias("customer_category_id"),
