@@ -121,3 +121,15 @@ def test_header_check_flags_wrong_names(spark, scratch):
 def test_spec_columns_are_declared_strings():
     assert STOCK_GROUP.all_columns == ("StockGroupID", "StockGroupName", "LastEditedBy", "year", "month")
     assert {f.dataType.simpleString() for f in STOCK_GROUP.schema().fields} == {"string"}
+
+
+def test_incremental_append_reads_each_month_once(spark, scratch):
+    from stratum.operators.incremental import append_new_months
+    lake = _lake(scratch)
+    db = ensure_database(spark, unique_name("t"), os.path.join(scratch, "db"))
+    table, ledger = f"{db}.raw_widget", f"{db}.loaded"
+    assert len(append_new_months(spark, SPEC, lake, table, ledger)) == 3
+    assert append_new_months(spark, SPEC, lake, table, ledger) == []
+    _write(lake, "2014", "03", "late.csv", "h\n9,late row,z\n")
+    assert append_new_months(spark, SPEC, lake, table, ledger) == [("2014", "03")]
+    assert spark.table(table).count() == 8
