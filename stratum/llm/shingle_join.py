@@ -35,13 +35,13 @@ from stratum.llm.components import connected_components
 from stratum.llm.shingles import shingle_sets
 from stratum.session import shared_dir
 
-#: Column groups whose counts bound a pair's difference; one byte each.
-GROUPS = 64
+#: Column groups whose counts bound a pair's difference, one byte each: the least number, and the n-grams
+#: for each.  Larger sets get twice the groups, and so on, as random differences grow slower than the sets.
+GROUPS, GROUP_SIZE = 64, 24
 #: Cells of the table of approximate column frequencies.
 CELLS = 1 << 20
 #: Rows of one block of a large column or cluster.
 COLUMN_ROWS, CLUSTER_ROWS = 2048, 512
-_PACKED = "binary"
 
 
 def need(sizes, percent: int):
@@ -49,6 +49,40 @@ def need(sizes, percent: int):
     return -(-sizes * percent // 100)
 
 
+def _group_counts(shingles: np.ndarray) -> np.ndarray:
+    """How many n-grams fall into each group, at most 255; the groups of half the number merge two of these."""
+    groups = GROUPS
+    while groups * GROUP_SIZE < len(shingles):
+        groups *= 2
+    found = np.bincount((shingles & np.uint64(groups - 1)).astype(np.int64), minlength=groups)
+    return np.minimum(found, 255).astype(np.uint8)
+
+
+class _Bounds:
+    """Lower bounds of the differences between sets, from their group counts."""
+
+    def __init__(self, counts: list[bytes]):
+        self._width = np.array([len(c) for c in counts])
+        self._place = np.zeros(len(counts), dtype=np.int64)
+        self._rows = {}
+        for width in np.unique(self._width).tolist():
+            own = np.flatnonzero(self._width == width)
+            self._place[own] = np.arange(len(own))
+            packed = b"".join(counts[k] for k in own)
+            self._rows[width] = np.frombuffer(packed, np.uint8).reshape(-1, width).astype(np.int32)
+
+    def apart(self, k: int, others: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(others), dtype=np.int64)
+        mine = self._rows[self._width[k]][self._place[k]]
+        for width, rows in self._rows.items():
+            which = self._width[others] == width
+            if which.any():
+                common = min(width, len(mine))
+                theirs = rows[self._place[others[which]]].reshape(-1, width // common, common).sum(axis=1)
+                out[which] = np.abs(theirs - mine.reshape(-1, common).sum(axis=0)).sum(axis=1)
+        return out
+
+
 def _frequent(documents: DataFrame, words: int) -> np.ndarray:
     """For each cell of hashed n-grams a rank by frequency, 0 for all but the frequent ones.
 
@@ -78,10 +112,9 @@ def _matrix(documents: DataFrame, words: int, percent: int) -> DataFrame:
         for part in slices(batches, "text"):
             rows = []
             for s in shingle_sets(texts(part, "text"), words):
-                groups = np.minimum(np.bincount((s & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS), 255)
                 first = len(s) - need(len(s), percent) + 1 if len(s) else 0
                 order = np.argsort(ranks.value[(s >> np.uint64(44)).astype(np.int64)], kind="stable")[:first]
-                rows.append((len(s), blake2b(s.tobytes(), digest_size=16).digest(), groups.astype(np.uint8).tobytes(),
+                rows.append((len(s), blake2b(s.tobytes(), digest_size=16).digest(), _group_counts(s).tobytes(),
                              s[order].view(np.int64)))
             size, content, groups, columns = zip(*rows)
             yield pa.RecordBatch.from_arrays(
@@ -153,12 +186,10 @@ def _candidates(matrix: DataFrame, percent: int) -> DataFrame:
             ids, sizes = group["id"].to_numpy(), group["size"].to_numpy()
             if len(ids) == 2 and (ids[0], ids[1]) in known:
                 continue
-            counts = np.frombuffer(b"".join(group["groups"].to_pylist()), np.uint8).reshape(-1, GROUPS).astype(np.int16)
+            bounds = _Bounds(group["groups"].to_pylist())
 
             def possible(k, rest):
-                apart = np.abs(counts[rest] - counts[k]).sum(axis=1)
-                total = sizes[rest] + sizes[k]
-                return (100 + percent) * apart <= (100 - percent) * total
+                return (100 + percent) * bounds.apart(k, rest) <= (100 - percent) * (sizes[rest] + sizes[k])
 
             links = {(int(ids[a]), int(ids[b])) for a, b in _spanning(len(ids), possible)} - known
             if len(known) > 1_000_000:
