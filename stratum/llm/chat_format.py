@@ -2,8 +2,8 @@
 
 A conversation is rendered as one text and encoded once.  Each turn reads
 ``<|turn|>role<|text|>text<|end|>``; the three markers are special tokens, so no token
-mixes a marker with a turn's text.  A backslash or ``<|`` inside a role or text is
-escaped with a backslash, which :func:`parse` undoes.  The loss mask marks the tokens
+mixes a marker with a turn's text.  Inside a role or text a backslash goes before every
+backslash and every ``|`` that follows ``<``, which :func:`parse` undoes.  The loss mask marks the tokens
 that overlap an assistant's text; they are found by binary search over the tokens'
 sorted offsets.
 
@@ -30,7 +30,7 @@ ASSISTANT = "assistant"
 VOCABULARY = "byte_bpe_50k.json"
 
 _TURNS = re.compile(r"<\|turn\|>(.*?)<\|text\|>(.*?)<\|end\|>", re.S)
-_CONTROL = re.compile(r"\\|<(?=\|)")
+_CONTROL = re.compile(r"\\|(?<=<)\|")
 _ESCAPED = re.compile(r"\\(.)", re.S)
 
 

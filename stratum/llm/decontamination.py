@@ -49,9 +49,16 @@ def split_item(text: str) -> tuple[str, str]:
     return (found[1], found[2]) if found and found[2].strip() else (text, "")
 
 
-def _triples(text: str) -> np.ndarray:
+def _phrases(text: str) -> tuple[int, np.ndarray]:
+    """The distinct word triples of a text, or its whole word sequence if it is shorter, after their length."""
     words, _ = _words([text])
-    return np.unique(ngrams(words, min(3, len(words)))) if len(words) else words
+    return min(3, len(words)), np.unique(ngrams(words, min(3, len(words)))) if len(words) else words
+
+
+def _repeated(words: np.ndarray, phrases: tuple[int, np.ndarray]) -> float:
+    """The share of the phrases that the words repeat; 1 if there are none."""
+    size, wanted = phrases
+    return float(np.isin(wanted, ngrams(words, size)).mean()) if size else 1.0
 
 
 class Index:
@@ -61,7 +68,7 @@ class Index:
         items = [(i, t, np.unique(_words([t])[0], return_counts=True)) for i, t in items if t]
         items = [x for x in items if x[2][1].sum() >= MIN_WORDS]
         self.ids = [i for i, _, _ in items]
-        self.parts = [tuple(map(_triples, split_item(t))) for _, t, _ in items]
+        self.parts = [tuple(map(_phrases, split_item(t))) for _, t, _ in items]
         self.span = max((int(n.sum()) for _, _, (_, n) in items), default=1)
         self.words = np.unique(np.concatenate([w for _, _, (w, _) in items])) if items else np.zeros(0, np.uint64)
         self.postings = []
@@ -127,8 +134,8 @@ class Index:
             for k, score in scores:
                 if score >= THRESHOLD:
                     text, start = places[passage[edges[row]]].tolist()
-                    here = ngrams(words[start : min(start + 2 * self.span, first[text + 1])], 3)
-                    overlaps = [float(np.isin(t, here).mean()) if len(t) else 1.0 for t in self.parts[k]]
+                    here = words[start : min(start + 2 * self.span, first[text + 1])]
+                    overlaps = [_repeated(here, part) for part in self.parts[k]]
                     if min(overlaps) >= OVERLAP:
                         found[text][self.ids[k]] = max(found[text].get(self.ids[k], (0.0,)), (score, *overlaps))
         return found
