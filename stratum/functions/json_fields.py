@@ -67,7 +67,8 @@ def stock_item_tag_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def custom_fields(items: DataFrame) -> DataFrame:
     parsed = items.select(
         parse(F.col("StockItemID"), "bigint").alias("stock_item_id"),
-        F.from_json("CustomFields", CUSTOM_FIELDS_SCHEMA, JSON_OPTIONS).alias("c"),
+        F.when(F.json_object_keys("CustomFields").isNotNull(),
+               F.from_json("CustomFields", CUSTOM_FIELDS_SCHEMA, JSON_OPTIONS)).alias("c"),
     )
     return parsed.select(
         "stock_item_id",

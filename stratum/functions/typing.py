@@ -189,6 +189,11 @@ def duck_present(c: str) -> str:
     return f"CASE WHEN trim({c}) = '' OR upper(trim({c})) = 'NULL' THEN NULL ELSE trim({c}) END"
 
 
+def duck_fails(c: str, t: str) -> str:
+    """DuckDB form of :func:`fails` for a column expression ``c``."""
+    return f"({duck_present(c)} IS NOT NULL AND {duck_parse(c, t)} IS NULL)"
+
+
 def duck_parse(c: str, t: str) -> str:
     """DuckDB form of :func:`parse` for a column expression ``c``."""
     p = duck_present(c)

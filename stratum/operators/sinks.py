@@ -23,6 +23,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stratum.session import fresh_dir, unique_name
+
 
 def _split(name: str) -> tuple[str | None, str]:
     if "." in name:
@@ -92,3 +94,9 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
         where = f" LOCATION '{location}'" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
     return database
+
+
+def job_table(spark: SparkSession, name: str) -> str:
+    """The full name of a table in a new database of its own, below the session's shared folder."""
+    database = ensure_database(spark, unique_name("curated"), fresh_dir(spark, "db-curated"))
+    return f"{database}.{name}"

@@ -144,7 +144,10 @@ def customer_history_intervals(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def stock_item_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every first version of an item and every version whose unit price changed."""
+    """Every first version of an item and every version whose unit price changed.
+
+    ``change_pct`` is null after a price of zero.
+    """
     items = read_extract(spark, source_dir, "warehouse_stock_item")
     cut = items.select("StockItemID", "ValidFrom", "UnitPrice")
     versions = distinct_versions(cut, ["StockItemID", "ValidFrom"]).select(
@@ -164,6 +167,6 @@ def stock_item_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
         "valid_from",
         "unit_price",
         "previous_price",
-        ((F.col("unit_price").cast("double") - F.col("previous_price").cast("double"))
-         / F.col("previous_price").cast("double") * 100).alias("change_pct"),
+        (F.try_divide(F.col("unit_price").cast("double") - F.col("previous_price").cast("double"),
+                      F.col("previous_price").cast("double")) * 100).alias("change_pct"),
     )

@@ -47,7 +47,9 @@ def landing_partition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def key_duplicates(name: str, df: DataFrame) -> DataFrame:
     """Rows, distinct rows, distinct keys and repeated keys of one table (key = first column)."""
     key = df.columns[0]
-    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # Rows are told apart by a digest, so long texts are not shuffled.
+    digest = F.sha2(F.to_json(F.struct(*df.columns)), 256).alias("_row")
+    rows = df.select(key, digest).groupBy(key, "_row").agg(F.count(F.lit(1)).alias("_n"))
     per_key = rows.groupBy(key).agg(F.sum("_n").alias("_kn"), F.count(F.lit(1)).alias("_distinct"))
     return per_key.agg(
         F.lit(name).alias("table_name"),
@@ -67,21 +69,24 @@ def null_profile(name: str, df: DataFrame) -> DataFrame:
     """Missing, NULL-text, blank and distinct counts of every column of one table.
 
     The table is unpivoted to (column, value) and collapsed to distinct values
-    with their counts, so each column's profile is one grouped aggregate.
+    with their counts, so each column's profile is one grouped aggregate.  Long
+    values are told apart by a digest.
     """
     cols = df.columns
     melted = df.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
                             for c in cols])).alias("cv")
     ).select("cv.column_name", "cv.value")
-    per_value = melted.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
     v = F.col("value")
+    kind = F.when(v.isNull(), "null").when(F.upper(F.trim(v)) == "NULL", "text").when(v.rlike(r"^\s*$"), "blank").otherwise("value")
+    short = F.when(F.length(v) > 64, F.sha2(v, 256)).otherwise(v)
+    per_value = melted.select("column_name", kind.alias("kind"), short.alias("value")).groupBy(
+        "column_name", "kind", "value").agg(F.count(F.lit(1)).alias("_n"))
+    of = lambda name: F.sum(F.when(F.col("kind") == name, F.col("_n")).otherwise(0)).cast("bigint")
     return per_value.groupBy("column_name").agg(
         F.sum("_n").cast("bigint").alias("row_count"),
-        F.sum(F.when(v.isNull(), F.col("_n")).otherwise(0)).cast("bigint").alias("null_count"),
-        F.sum(F.when(F.upper(F.trim(v)) == "NULL", F.col("_n")).otherwise(0)).cast("bigint").alias("null_text_count"),
-        F.sum(F.when(v.rlike(r"^\s*$"), F.col("_n")).otherwise(0)).cast("bigint").alias("blank_count"),
-        F.count(v).alias("distinct_count"),
+        of("null").alias("null_count"), of("text").alias("null_text_count"), of("blank").alias("blank_count"),
+        F.count("value").alias("distinct_count"),
     ).select(F.lit(name).alias("table_name"), "column_name", "row_count", "null_count", "null_text_count",
              "blank_count", "distinct_count")
 

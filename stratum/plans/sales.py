@@ -1,8 +1,8 @@
 """The sales fact and the reports built on it.
 
 Sales lines are the invoice lines, one per InvoiceLineID (latest edit), typed,
-without lines whose Quantity or UnitPrice does not parse or whose StockItemID
-is missing; ``amount`` is ExtendedPrice minus TaxAmount.  Each line joins the
+without lines whose Quantity or UnitPrice is present but does not parse or whose
+StockItemID is missing; ``amount`` is ExtendedPrice minus TaxAmount.  Each line joins the
 latest version of its invoice on InvoiceID (lines without one are dropped);
 credit notes count with their negative amounts.
 
@@ -17,8 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratum.functions.typing import parse
+from stratum.functions.typing import fails, parse
 from stratum.operators.joins import small_side
+from stratum.operators.sinks import job_table, replace_table
 from stratum.operators.versions import (as_timestamp, customer_latest, distinct_versions,
                                         invoice_latest, invoice_line_latest)
 from stratum.sources.extracts import read_extract
@@ -33,7 +34,8 @@ def money(c) -> F.Column:
 def sales_lines(lines: DataFrame) -> DataFrame:
     """Kept invoice lines, typed: one per InvoiceLineID, latest edit."""
     latest = invoice_line_latest(lines, ["InvoiceID", "StockItemID", "Quantity", "UnitPrice", "TaxAmount", "ExtendedPrice"])
-    typed = latest.select(
+    sound = latest.where(~fails(F.col("Quantity"), "int") & ~fails(F.col("UnitPrice"), MONEY))
+    typed = sound.select(
         parse(F.col("InvoiceLineID"), "bigint").alias("invoice_line_id"),
         parse(F.col("InvoiceID"), "bigint").alias("invoice_id"),
         parse(F.col("StockItemID"), "bigint").alias("stock_item_id"),
@@ -42,9 +44,7 @@ def sales_lines(lines: DataFrame) -> DataFrame:
         parse(F.col("TaxAmount"), MONEY).alias("tax_amount"),
         parse(F.col("ExtendedPrice"), MONEY).alias("extended_price"),
     )
-    kept = typed.where(
-        F.col("quantity").isNotNull() & F.col("unit_price").isNotNull() & F.col("stock_item_id").isNotNull()
-    )
+    kept = typed.where(F.col("stock_item_id").isNotNull())
     return kept.withColumn("amount", money(F.col("extended_price") - F.col("tax_amount")))
 
 
@@ -80,12 +80,8 @@ def _fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_fact(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
-    """The sales fact; written to ``table`` (replacing it) when one is named."""
-    df = _fact(spark, source_dir)
-    if table:
-        from stratum.operators.sinks import replace_table
-        return replace_table(df, table)
-    return df
+    """Write the sales fact to ``table``, replacing it, or to a new table if none is named; return the table."""
+    return replace_table(_fact(spark, source_dir), table or job_table(spark, "sales_fact"))
 
 
 def _ym(df: DataFrame) -> DataFrame:
@@ -326,12 +322,13 @@ def sales_rollup_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales amount over year, month and current customer category with subtotals.
 
     level 0 is (year, month, category), 1 the month total, 2 the year total
-    and 3 the grand total; rolled-up columns are null.
+    and 3 the grand total; rolled-up columns are null.  Sales of customers without a
+    customer row count with a null category.
     """
     per_customer = _ym(_fact(spark, source_dir)).groupBy("customer_id", "year", "month").agg(
         F.sum("amount").alias("amount"))
     cats = current_categories(read_extract(spark, source_dir, "sales_customer"))
-    joined = per_customer.join(cats, "customer_id")
+    joined = per_customer.join(cats, "customer_id", "left")
     rolled = joined.rollup("year", "month", "customer_category_id").agg(
         money(F.sum("amount")).alias("amount"), F.grouping_id().alias("_g"))
     level = F.when(F.col("_g") == 0, 0).when(F.col("_g") == 1, 1).when(F.col("_g") == 3, 2).otherwise(3)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from stratum.functions.typing import duck_fails
 from stratum.functions.typing import duck_parse as p
 
 _TS = "TRY_CAST(substr(trim({c}), 1, 26) AS TIMESTAMP)"
@@ -26,8 +27,8 @@ kl AS (
            {p('StockItemID', 'bigint')} AS stock_item_id, {p('Quantity', 'int')} AS quantity,
            {p('UnitPrice', 'decimal(18,2)')} AS unit_price, {p('TaxAmount', 'decimal(18,2)')} AS tax_amount,
            CAST({p('ExtendedPrice', 'decimal(18,2)')} - {p('TaxAmount', 'decimal(18,2)')} AS DECIMAL(18,2)) AS amount
-    FROM l)
-  WHERE quantity IS NOT NULL AND unit_price IS NOT NULL AND stock_item_id IS NOT NULL),
+    FROM l WHERE NOT {duck_fails('Quantity', 'int')} AND NOT {duck_fails('UnitPrice', 'decimal(18,2)')})
+  WHERE stock_item_id IS NOT NULL),
 i AS ({LATEST_INVOICE_SQL}),
 inv AS (
   SELECT {p('InvoiceID', 'bigint')} AS invoice_id, {p('CustomerID', 'bigint')} AS customer_id,
@@ -167,7 +168,7 @@ SELECT delivery_method_id, count(*) AS delivered_count, avg(us / 3600000000.0) A
 """
 
 SALES_ROLLUP_CUBE_SQL = SALES_CTE + """
-, j AS (SELECT f.year, f.month, cur.customer_category_id, f.amount FROM f JOIN cur USING (customer_id))
+, j AS (SELECT f.year, f.month, cur.customer_category_id, f.amount FROM f LEFT JOIN cur USING (customer_id))
 SELECT year, month, customer_category_id,
        CASE grouping(year, month, customer_category_id) WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 3 THEN 2 ELSE 3 END AS level,
        CAST(sum(amount) AS DECIMAL(18,2)) AS amount
