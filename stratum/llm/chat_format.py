@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable
+from functools import lru_cache
 from hashlib import sha256
 from pathlib import Path
 
@@ -58,8 +59,12 @@ def parse(formatted: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for role, text in _TURNS.findall(formatted)]
 
 
+@lru_cache(maxsize=2)
 def load_tokenizer(definition: str):
-    """A tokenizer from its JSON definition, with the markers added and offsets that cover white space."""
+    """A tokenizer from its JSON definition, with the markers added and offsets that cover white space.
+
+    Building one takes longer than many tasks do, so a worker keeps it for its next tasks.
+    """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import AddedToken, Tokenizer, processors
 
@@ -127,6 +132,7 @@ def read_back(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
     ``loss_chars`` and ``loss_sha256`` cover the text that carries loss.
     """
     definition = formatted.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text())
+
     def digest(batches):
         tokenizer = load_tokenizer(definition.value)
         for batch in batches:
