@@ -5,7 +5,9 @@ on their leading principal components and sorted by the grid cells (of width eps
 that they fall into there.  The sorted sequence is cut into blocks.  Only blocks whose
 bounding boxes lie within epsilon are joined, and a join halves both sequences again and
 again, skipping halves that are provably too far apart, before it compares vectors in
-double precision.  Projection never lengthens a distance, so no link is lost.
+double precision.  Projection never lengthens a distance, so no link is lost.  Equal
+vectors are compared once and count as often as they occur, so a vector that fills a
+large part of the table costs no more than a rare one.
 
 Only vectors with equal, non-null labels are compared.  A null or zero vector and one
 with null or non-finite components links with nothing, as does one whose length differs
@@ -38,21 +40,28 @@ def _sound(vector) -> F.Column:
 
 
 def _prepared(vectors: DataFrame) -> DataFrame:
-    """(id, label, unit vector) of every vector that can link."""
+    """(id, label, unit vector, content) of every vector that can link; equal vectors of one label share their content."""
     rows = vectors.select(F.col("vec_id").alias("id"), "label", F.col("embedding").cast("array<double>").alias("vector"))
     rows = rows.where(F.col("label").isNotNull() & F.col("id").isNotNull() & F.coalesce(_sound(F.col("vector")), F.lit(False)))
     size = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     if size is None:
-        return rows
+        return rows.withColumn("content", F.lit(""))
     largest = F.array_max(F.transform("vector", F.abs))
     scaled = rows.where(F.size("vector") == size["size"]).withColumn("vector", F.transform("vector", lambda x: x / largest))
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
-    return scaled.withColumn("length", length).select(
+    unit = scaled.withColumn("length", length).select(
         "id", "label", F.transform("vector", lambda x: x / F.col("length")).alias("vector"))
+    return unit.withColumn("content", F.concat_ws(":", F.xxhash64("label", "vector"), F.xxhash64(F.lit(1), "vector", "label")))
+
+
+def _distinct(rows: DataFrame) -> DataFrame:
+    """One row per content, with its smallest id and its number of copies."""
+    return rows.groupBy("content").agg(
+        F.min("id").alias("id"), F.count("*").alias("copies"), F.any_value("label").alias("label"), F.any_value("vector").alias("vector"))
 
 
 def _blocks(rows: DataFrame, epsilon: float) -> DataFrame:
-    """Runs of the grid order: label, block number, bounding box, and the packed ids and vectors."""
+    """Runs of the grid order: label, block number, bounding box, and the members' ids, contents, copies and packed vectors."""
     size = F.size("vector")
     width = rows.select(size).first()
     axes = np.zeros((0, 0))
@@ -79,15 +88,17 @@ def _blocks(rows: DataFrame, epsilon: float) -> DataFrame:
                 vectors = np.array(part["vector"].to_pylist())
                 yield pa.RecordBatch.from_pylist([{
                     "label": labels[at], "low": place.min(axis=0).tolist(), "high": place.max(axis=0).tolist(),
-                    "ids": part["id"].to_pylist(), "places": place.tobytes(), "vectors": vectors.tobytes()}],
+                    "ids": part["id"].to_pylist(), "contents": part["content"].to_pylist(), "copies": part["copies"].to_pylist(),
+                    "places": place.tobytes(), "vectors": vectors.tobytes()}],
                     schema=pa.schema([("label", batch["label"].type), ("low", pa.list_(pa.float64())),
                                       ("high", pa.list_(pa.float64())), ("ids", pa.list_(pa.int64())),
+                                      ("contents", pa.list_(pa.string())), ("copies", pa.list_(pa.int64())),
                                       ("places", pa.binary()), ("vectors", pa.binary())]))
                 at = end
 
     label = rows.schema["label"].dataType.simpleString()
     blocks = ordered.mapInArrow(cut, f"label {label}, low array<double>, high array<double>, ids array<long>, "
-                                     "places binary, vectors binary")
+                                     "contents array<string>, copies array<long>, places binary, vectors binary")
     return blocks.withColumn("block", F.monotonically_increasing_id()).checkpoint()
 
 
@@ -137,27 +148,31 @@ def join_sequences(places_a, vectors_a, places_b, vectors_b, epsilon: float, cos
 
 
 def _links(blocks: DataFrame, pairs: DataFrame, epsilon: float, cosine: float) -> DataFrame:
-    """(id, links, root): for a pair of blocks, each linked vector's number of links and an id that it is connected with."""
-    left = blocks.select(F.col("block").alias("first"), *(F.col(c).alias(f"{c}_a") for c in ("ids", "places", "vectors")))
-    right = blocks.select(F.col("block").alias("second"), *(F.col(c).alias(f"{c}_b") for c in ("ids", "places", "vectors")))
+    """(content, id, links, root) per pair of blocks: each linked vector's number of links and an id that it is connected with."""
+    packed = ("ids", "contents", "copies", "places", "vectors")
+    left = blocks.select(F.col("block").alias("first"), *(F.col(c).alias(f"{c}_a") for c in packed))
+    right = blocks.select(F.col("block").alias("second"), *(F.col(c).alias(f"{c}_b") for c in packed))
     met = pairs.join(left, "first").join(right, "second")
 
     def compare(batches):
         for batch in batches:
             for row in (batch.slice(k, 1).to_pylist()[0] for k in range(batch.num_rows)):
                 same = row["first"] == row["second"]
-                ids = row["ids_a"] if same else row["ids_a"] + row["ids_b"]
+                ids, contents, copies = (row[f"{c}_a"] if same else row[f"{c}_a"] + row[f"{c}_b"] for c in packed[:3])
                 unpack = lambda name, side: np.frombuffer(row[f"{name}_{side}"]).reshape(len(row[f"ids_{side}"]), -1)
                 i, j = join_sequences(unpack("places", "a"), unpack("vectors", "a"), unpack("places", "b"),
                                       unpack("vectors", "b"), epsilon, cosine, same)
                 j = j if same else j + len(row["ids_a"])
-                ids = np.array(ids, dtype=np.int64)
-                links = np.bincount(np.concatenate([i, j]), minlength=len(ids))
-                root, linked = ids[local_roots(len(ids), i, j)], links > 0
-                yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(links[linked]), pa.array(root[linked])],
-                                                 ["id", "links", "root"])
+                ids, copies = np.array(ids, dtype=np.int64), np.array(copies, dtype=np.int64)
+                links = np.zeros(len(ids), dtype=np.int64)
+                np.add.at(links, i, copies[j])
+                np.add.at(links, j, copies[i])
+                root, linked = ids[local_roots(len(ids), i, j)], np.flatnonzero(links)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([contents[k] for k in linked], pa.string()), pa.array(ids[linked]), pa.array(links[linked]),
+                     pa.array(root[linked])], ["content", "id", "links", "root"])
 
-    return met.mapInArrow(compare, "id long, links long, root long")
+    return met.mapInArrow(compare, "content string, id long, links long, root long")
 
 
 def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
@@ -168,10 +183,16 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     shared_dir(vectors.sparkSession)
     # A little wider than the exact distance, to be safe from rounding; cosines decide.
     epsilon = math.sqrt(2 - 2 * cosine) + 1e-6
-    blocks = _blocks(_prepared(vectors), epsilon)
+    rows = _prepared(vectors)
+    blocks = _blocks(_distinct(rows), epsilon)
     links = _links(blocks, _near_blocks(blocks, epsilon), epsilon, cosine).checkpoint()
-    counts = links.groupBy("id").agg(F.sum("links").alias("n_links"))
-    found = connected_components(links, "id", "root").join(counts, "id", "full").withColumnRenamed("id", "vec_id")
+    others = links.groupBy("content").agg(F.sum("links").alias("links"))
+    groups = blocks.select(F.inline(F.arrays_zip("contents", "ids", "copies"))).toDF("content", "root", "copies").join(
+        others, "content", "left").withColumn("links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1).where("links > 0")
+    members = rows.select("id", "content").join(groups, "content").select("id", "root", "links").checkpoint()
+    counts = members.groupBy("id").agg(F.sum("links").alias("n_links"))
+    edges = links.select("id", "root").unionByName(members.select("id", "root"))
+    found = connected_components(edges, "id", "root").join(counts, "id", "full").withColumnRenamed("id", "vec_id")
     return vectors.select("vec_id").join(found, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id")
     ).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))

@@ -82,8 +82,8 @@ def test_near_vectors_equal_brute_force(spark, monkeypatch):
         centre = np.random.default_rng(n % 23).normal(size=12)
         rows.append((n, (centre + rng.normal(size=12) * 0.11).tolist(), n % 2 if n % 11 else None))
     rows += [(300, None, 1), (301, [0.0] * 12, 1), (302, [float("nan")] * 12, 1), (303, [None] * 12, 1),
-             (304, [1e200 * x for x in rows[1][1]], 1), (305, [float("inf")] + [1.0] * 11, 1), (306, [], 1)]
-    sound = {i: np.array(v) / np.abs(v).max() for i, v, l in rows if l is not None and (i < 300 or i == 304)}
+             (304, [1e200 * x for x in rows[1][1]], 1), *((n, rows[1][1], 1) for n in range(400, 460)), (305, [float("inf")] + [1.0] * 11, 1), (306, [], 1)]
+    sound = {i: np.array(v) / np.abs(v).max() for i, v, l in rows if l is not None and (i < 300 or i == 304 or i >= 400)}
     unit = {i: v / np.linalg.norm(v) for i, v in sound.items()}
     label = {i: l for i, _, l in rows}
     edges = [(a, b) for a in unit for b in unit if b < a and label[a] == label[b] and unit[a] @ unit[b] >= 0.98]
@@ -94,6 +94,13 @@ def test_near_vectors_equal_brute_force(spark, monkeypatch):
     assert edges and found == {i: (links[i], root[i], root[i] == i) for i in label}
 
 
+def test_rows_that_share_an_id_are_separate_vectors(spark):
+    rows = [(1, [1.0, 0.0], 1), (2, [1.0, 0.0], 1), (2, [0.0, 1.0], 1), (3, [0.0, 1.0], 1), (3, [0.0, 1.0], 1), (4, [0.0, 1.0], 2)]
+    found = vector_join.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [
+        (1, 1, 1), (2, 3, 1), (2, 3, 1), (3, 4, 1), (3, 4, 1), (4, 0, 4)]
+
+
 def test_near_vectors_of_an_empty_table(spark):
     assert vector_join.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
