@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.operators.sinks import append_table, replace_table
-from stratum.sources.landing import register_external
+from stratum.sources.landing import (CSV_READ_OPTIONS, entity_root, folder_glob, landing_folders, register_external,
+                                     source_paths)
 from stratum.spec import LOADS, TableSpec
 
 DEFAULT_DATABASE = "raw"
@@ -45,14 +46,25 @@ def run_named_load(spark: SparkSession, load: str, lake: str, database: str = DE
     return run_load(spark, LOADS[load], lake, database)
 
 
+def sound_rows(spark: SparkSession, spec: TableSpec, lake: str) -> int:
+    """How many rows of the selected landing folders have the declared number of fields."""
+    folders = landing_folders(spark, spec, lake)
+    if not folders:
+        return 0
+    rows = spark.read.schema(spec.schema()).options(**CSV_READ_OPTIONS | {"mode": "DROPMALFORMED", "columnPruning": "false"})
+    return rows.option("basePath", entity_root(spec, lake)).csv(
+        source_paths(spec, lake, tuple(folder_glob(spec, f) for f in folders))).count()
+
+
 def run_all_loads(
     spark: SparkSession, lake: str, database: str = DEFAULT_DATABASE
 ) -> DataFrame:
     """Run the seven ready-made loads and report what each raw table holds.
 
-    Each load is independent: one failing does not stop the others, and its
-    error is reported in the ``error`` column.  ``source_rows`` counts the rows
-    of the selected landing folders, ``stored_rows`` the raw table after the run.
+    Each load is independent: one failing does not stop the others.  Its ``status`` is
+    then ``failed`` instead of ``completed`` and ``error`` gives the reason.
+    ``source_rows`` counts the well-formed rows of the selected landing folders,
+    ``stored_rows`` the raw table after the run (null if there is none).
     """
     rows = []
     for spec in LOADS.values():
@@ -61,20 +73,14 @@ def run_all_loads(
             error = None
         except Exception as exc:  # one load's failure is reported, the rest still run
             error = f"{type(exc).__name__}: {str(exc).splitlines()[0] if str(exc) else ''}"
-        source_rows = spark.table(spec.external_table).count() if error is None else None
         stored = f"{database}.{spec.raw_table}"
         stored_rows = spark.table(stored).count() if spark.catalog.tableExists(stored) else None
-        rows.append((spec.raw_table, source_rows, stored_rows, error))
+        rows.append((spec.raw_table, "failed" if error else "completed", sound_rows(spark, spec, lake), stored_rows, error))
     return spark.createDataFrame(
-        rows, "raw_table string, source_rows bigint, stored_rows bigint, error string"
+        rows, "raw_table string, status string, source_rows bigint, stored_rows bigint, error string"
     )
 
 
-def load_report(spark: SparkSession, lake: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """``run_all_loads`` restricted to the reported columns."""
-    return run_all_loads(spark, lake, database).select("raw_table", "source_rows", "stored_rows")
-
-
 def halve_copies(raw: DataFrame) -> DataFrame:
     """Undo the load's doubling: each distinct row seen c times is kept c/2 times.
 

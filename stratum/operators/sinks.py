@@ -47,7 +47,7 @@ def table_location(spark: SparkSession, name: str) -> str | None:
     return rows[0]["data_type"] if rows else None
 
 
-def _columns_ddl(df: DataFrame) -> str:
+def columns_ddl(df: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
 
 
@@ -60,13 +60,13 @@ def replace_table(df: DataFrame, name: str) -> DataFrame:
     location = f"{table_root(spark, name)}/v-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(location)
     if not spark.catalog.tableExists(name):
-        spark.sql(f"CREATE TABLE {name} ({_columns_ddl(df)}) USING parquet LOCATION '{location}'")
+        spark.sql(f"CREATE TABLE {name} ({columns_ddl(df)}) USING parquet LOCATION '{location}'")
     elif _same_schema(spark.table(name), df):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
         spark.catalog.refreshTable(name)
     else:
         spark.sql(f"DROP TABLE {name}")
-        spark.sql(f"CREATE TABLE {name} ({_columns_ddl(df)}) USING parquet LOCATION '{location}'")
+        spark.sql(f"CREATE TABLE {name} ({columns_ddl(df)}) USING parquet LOCATION '{location}'")
     return spark.table(name)
 
 

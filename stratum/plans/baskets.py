@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from stratum.functions.typing import parse
 from stratum.operators.joins import small_side
 from stratum.operators.versions import invoice_latest, invoice_line_latest
+from stratum.session import fresh_dir
 from stratum.sources.extracts import read_extract
 
 
@@ -54,5 +55,6 @@ def frequent_pairs(basket: DataFrame, min_support: float) -> DataFrame:
 
 def frequent_item_pairs(spark: SparkSession, source_dir: str, min_support: float = 0.001) -> DataFrame:
     """Pairs of stock items on at least ``min_support`` of the sales invoices that have lines."""
-    return frequent_pairs(baskets(read_extract(spark, source_dir, "sales_invoice_line"),
-                                  read_extract(spark, source_dir, "sales_invoice")), min_support)
+    stored = fresh_dir(spark, "baskets")
+    baskets(read_extract(spark, source_dir, "sales_invoice_line"), read_extract(spark, source_dir, "sales_invoice")).write.parquet(stored)
+    return frequent_pairs(spark.read.parquet(stored), min_support)

@@ -64,6 +64,15 @@ def invoice_line_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return quarantined_entity(spark, source_dir, "sales_invoice_line")
 
 
+def invoice_line_typed_current(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest version of every invoice line in typed columns.
+
+    A line whose latest version does not parse is absent, even if an older one parses.
+    """
+    lines = read_extract(spark, source_dir, "sales_invoice_line")
+    return typed(invoice_line_latest(lines), TYPES["sales_invoice_line"])
+
+
 CURRENT = {
     "sales_customer": customer_latest,
     "warehouse_stock_item": stock_item_latest,
@@ -94,8 +103,9 @@ def curated_zone_build(spark: SparkSession, source_dir: str, database: str | Non
     database = database or _job_database(spark, "curated")
     rows = []
     for entity, types in TYPES.items():
-        current = current_rows(entity, read_extract(spark, source_dir, entity))
+        current = current_rows(entity, read_extract(spark, source_dir, entity)).persist()
         kept = replace_table(typed(current, types), f"{database}.{entity}")
         bad = replace_table(quarantine(current, types), f"{database}.{entity}_quarantine")
         rows.append((f"{database}.{entity}", kept.count(), bad.count()))
+        current.unpersist()
     return spark.createDataFrame(rows, "table_name string, typed_rows bigint, quarantined_rows bigint")

@@ -31,9 +31,10 @@ def money(c) -> F.Column:
     return c.cast(MONEY)
 
 
-def sales_lines(lines: DataFrame) -> DataFrame:
-    """Kept invoice lines, typed: one per InvoiceLineID, latest edit."""
-    latest = invoice_line_latest(lines, ["InvoiceID", "StockItemID", "Quantity", "UnitPrice", "TaxAmount", "ExtendedPrice"])
+def sales_lines(lines: DataFrame, profit: bool = False) -> DataFrame:
+    """Kept invoice lines, typed: one per InvoiceLineID, latest edit; with their profit on demand."""
+    extra = ["LineProfit"] if profit else []
+    latest = invoice_line_latest(lines, ["InvoiceID", "StockItemID", "Quantity", "UnitPrice", "TaxAmount", "ExtendedPrice", *extra])
     sound = latest.where(~fails(F.col("Quantity"), "int") & ~fails(F.col("UnitPrice"), MONEY))
     typed = sound.select(
         parse(F.col("InvoiceLineID"), "bigint").alias("invoice_line_id"),
@@ -43,6 +44,7 @@ def sales_lines(lines: DataFrame) -> DataFrame:
         parse(F.col("UnitPrice"), MONEY).alias("unit_price"),
         parse(F.col("TaxAmount"), MONEY).alias("tax_amount"),
         parse(F.col("ExtendedPrice"), MONEY).alias("extended_price"),
+        *(parse(F.col(c), MONEY).alias("profit") for c in extra),
     )
     kept = typed.where(F.col("stock_item_id").isNotNull())
     return kept.withColumn("amount", money(F.col("extended_price") - F.col("tax_amount")))
@@ -214,14 +216,16 @@ def category_yearly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
         .alias("customer_category_id"),
     )
     cats = small_side(category_versions(read_extract(spark, source_dir, "sales_customer_category")))
-    cond = (chosen["customer_category_id"] == cats["customer_category_id"]) & _valid(at, "cat_from", "cat_to")
-    rows = chosen.join(cats, cond, "left").select(
-        chosen["customer_id"], "invoice_date", "amount", chosen["customer_category_id"], "category_name")
-    return rows.groupBy("customer_category_id", F.year("invoice_date").alias("year")).agg(
-        F.max_by("category_name", "invoice_date").alias("category_name"),
+    rows = chosen.groupBy("customer_category_id", F.year("invoice_date").alias("year")).agg(
+        F.max("invoice_date").alias("invoice_date"),
         money(F.sum("amount")).alias("amount"),
         F.countDistinct("customer_id").alias("customer_count"),
-    ).select("customer_category_id", "category_name", "year", "amount", "customer_count")
+    )
+    # Names join the sums, so categories with overlapping versions cannot count a sale twice.
+    cond = (rows["customer_category_id"] == cats["customer_category_id"]) & _valid(at, "cat_from", "cat_to")
+    return rows.join(cats, cond, "left").groupBy(
+        rows["customer_category_id"], "year", "amount", "customer_count").agg(
+        F.max_by("category_name", "cat_from").alias("category_name")).select("customer_category_id", "category_name", "year", "amount", "customer_count")
 
 
 def top_items_per_year(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:

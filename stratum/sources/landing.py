@@ -122,6 +122,24 @@ def matched_partitions(source: DataFrame, spec: TableSpec) -> list[tuple[str, ..
     return sorted(found)
 
 
+def folder_glob(spec: TableSpec, values: tuple[str, ...]) -> str:
+    """The landing folder of these partition values, below the entity's folder."""
+    return "/".join(f"{c}={v}" for c, v in zip(spec.partition_columns, values))
+
+
+def landing_folders(spark: SparkSession, spec: TableSpec, lake: str,
+                    globs: tuple[str, ...] | None = None) -> list[tuple[str, ...]]:
+    """Partition values of the landing folders that the globs match; folders are listed, their files are not."""
+    pattern = re.compile("/".join(f"{c}=([^/]*)" for c in spec.partition_columns) + "/?$")
+    found = set()
+    for path in source_paths(spec, lake, globs):
+        glob = spark._jvm.org.apache.hadoop.fs.Path(path)
+        for status in glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob) or ():
+            if m := pattern.search(status.getPath().toString()):
+                found.add(tuple(unquote(v) for v in m.groups()))
+    return sorted(found)
+
+
 def file_headers(spark: SparkSession, spec: TableSpec, lake: str,
                  globs: tuple[str, ...] | None = None) -> DataFrame:
     """The first line of every landing file of the selected folders.

@@ -8,7 +8,8 @@ from helpers import assert_same
 from stratum.functions import json_fields
 from stratum.functions import typing as typing_mod
 from stratum.operators import merge, versions, versions_sql
-from stratum.plans import baskets, billing, curated, quality, quality_sql, sales, sales_sql
+from stratum.plans import (baskets, billing, cohorts, curated, quality, quality_sql, sales, sales_sql, star_schema,
+                           star_schema_sql)
 
 CASES = [
     (curated.invoice_line_quarantine, typing_mod.INVOICE_LINE_QUARANTINE_SQL),
@@ -51,13 +52,17 @@ CASES = [
     (json_fields.customer_delivery_points, quality_sql.CUSTOMER_DELIVERY_POINTS_SQL),
     (billing.bill_to_root, sales_sql.BILL_TO_ROOT_SQL),
     (baskets.frequent_item_pairs, sales_sql.FREQUENT_ITEM_PAIRS_SQL),
+    (merge.invoice_merge_upsert, versions_sql.INVOICE_LATEST_VERSION_SQL),
+    (curated.invoice_line_typed_current, star_schema_sql.INVOICE_LINE_TYPED_CURRENT_SQL),
+    (star_schema.sales_star_schema, star_schema_sql.SALES_STAR_SCHEMA_SQL),
+    (cohorts.customer_cohort_retention, star_schema_sql.CUSTOMER_COHORT_RETENTION_SQL),
     (merge.customer_history_merge, versions_sql.CUSTOMER_HISTORY_MERGE_SQL),
 ]
 
 
 def _name(case) -> str:
     fn, sql = case
-    for mod in (typing_mod, versions_sql, sales_sql, quality_sql):
+    for mod in (typing_mod, versions_sql, sales_sql, quality_sql, star_schema_sql):
         for k, v in vars(mod).items():
             if v is sql:
                 return k.lower()
