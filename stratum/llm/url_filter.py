@@ -40,6 +40,8 @@ DAMPING = 0.85
 ROUNDS = 12
 #: A host is blocked once its distrust exceeds this, where 1 is a host with nothing but blocked pages.
 LIMIT = 0.5
+#: Two-part endings under which anyone can register a domain.
+SHARED_SUFFIX = r"^(ac|co|com|edu|go|gov|ne|net|or|org)\.[a-z]{2}(:|$)"
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -59,20 +61,32 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.lit(None).cast("struct<rule:string,allow:boolean>") if chosen is None else chosen
 
 
+def domain_edges(hosts: DataFrame) -> DataFrame:
+    """(source, target) both ways between every host, the domain right above it, and so on up to the registered domain.
+
+    Domains count even if they have no pages, so hosts of one domain are connected.  Top-level
+    domains, and the likes of ``co.uk``, belong to nobody and connect nothing.
+    """
+    labels = F.split("host", r"\.")
+    steps = hosts.where(~F.col("host").rlike(r"^[\d.]+(:|$)|[\[\]]") & (F.size(labels) > 2)).select(
+        labels.alias("labels"), F.explode(F.sequence(F.lit(1), F.size(labels) - 2)).alias("k"))
+    name = lambda k: F.array_join(F.slice("labels", k, F.size("labels")), ".")
+    up = steps.select(name(F.col("k")).alias("source"), name(F.col("k") + 1).alias("target"))
+    up = up.where(~F.col("target").rlike(SHARED_SUFFIX)).distinct()
+    return up.unionByName(up.select(F.col("target").alias("source"), F.col("source").alias("target")))
+
+
 def host_edges(pages: DataFrame) -> DataFrame:
     """Directed (source, target, links) edges between different hosts.
 
-    Links are absolute addresses in ``href`` and ``src`` attributes.  A host and the
-    domain right above it count as linked both ways, once, if both have pages.
+    Links are absolute addresses in ``href`` and ``src`` attributes.  Hosts and the domains
+    above them count as linked both ways, once.
     """
     target = F.explode(F.regexp_extract_all(
         "html", F.lit(r"""(?i)\b(?:href|src)\s*=\s*["']?(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""), F.lit(1)))
     links = pages.where(F.col("html").contains("//")).select(F.col("host").alias("source"), target.alias("target"))
     links = links.select("source", F.lower("target").alias("target"))
-    hosts = pages.select("host").where("host <> ''").distinct()
-    above = hosts.select(F.col("host").alias("source"), F.expr("substring(host, locate('.', host) + 1)").alias("target"))
-    above = above.join(hosts.select(F.col("host").alias("target")), "target", "left_semi").select("source", "target")
-    both = above.unionByName(above.select(F.col("target").alias("source"), F.col("source").alias("target")))
+    both = domain_edges(pages.select("host").distinct())
     return (links.unionByName(both).where("source <> target and source <> '' and target <> ''")
             .groupBy("source", "target").agg(F.count("*").alias("links")))
 

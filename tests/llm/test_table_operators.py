@@ -153,3 +153,10 @@ def test_distrust_flows_back_to_who_links_there(spark):
     found = {r.page_id: r.verdict for r in url_filter.judge(frame, strict).collect()}
     assert found == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "block"}
     assert url_filter.judge(frame.limit(0)).count() == 0
+
+
+def test_hosts_of_a_domain_connect_without_pages_of_its_own(spark):
+    hosts = ["a.b.shop.org", "c.shop.org", "one.org", "x.co.uk", "y.co.uk", "10.0.0.1", ""]
+    pages = spark.createDataFrame([(h, "<a href='/x'>") for h in hosts], "host string, html string")
+    up = {("a.b.shop.org", "b.shop.org"), ("b.shop.org", "shop.org"), ("c.shop.org", "shop.org")}
+    assert {tuple(e) for e in url_filter.host_edges(pages).collect()} == {(*e, 1) for a, b in up for e in ((a, b), (b, a))}
