@@ -2,9 +2,11 @@
 
 A rule names a host and a path prefix; it fits the host and all its subdomains, and
 the longest fitting rule decides.  Pages without a rule are judged by their host's
-place in the link graph: trust flows from hosts with allowed pages along links, and
-distrust flows from hosts with blocked pages against them (who links to blocked hosts
-is suspect).  Both are personalised PageRank, computed over host-to-host edges.
+place in the link graph, by personalised PageRank over host-to-host edges.  Trust flows
+from hosts with allowed pages along links, divided among all that they link to.  Distrust
+is the PageRank that blocked hosts have for a walk starting at the judged host: how likely
+its links lead there.  As a share of the host's own walks it does not thin out when many
+hosts link to the same blocked one.
 
 A null url or one without ``://`` has an empty host and path; no rule fits it, it takes
 no part in the graph, and it is allowed.
@@ -38,7 +40,7 @@ RULES = (
 )
 DAMPING = 0.85
 ROUNDS = 12
-#: A host is blocked once its distrust exceeds this, where 1 is a host with nothing but blocked pages.
+#: A host is blocked once more than this share of its pages is, or of the walks from it end at blocked hosts.
 LIMIT = 0.5
 #: Two-part endings under which anyone can register a domain.
 SHARED_SUFFIX = r"^(ac|co|com|edu|go|gov|ne|net|or|org)\.[a-z]{2}(:|$)"
@@ -62,7 +64,7 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 
 def domain_edges(hosts: DataFrame) -> DataFrame:
-    """(source, target) both ways between every host, the domain right above it, and so on up to the registered domain.
+    """(source, target) from every host to the domain right above it, and so on up to the registered domain.
 
     Domains count even if they have no pages, so hosts of one domain are connected.  Top-level
     domains, and the likes of ``co.uk``, belong to nobody and connect nothing.
@@ -72,43 +74,54 @@ def domain_edges(hosts: DataFrame) -> DataFrame:
         labels.alias("labels"), F.explode(F.sequence(F.lit(1), F.size(labels) - 2)).alias("k"))
     name = lambda k: F.array_join(F.slice("labels", k, F.size("labels")), ".")
     up = steps.select(name(F.col("k")).alias("source"), name(F.col("k") + 1).alias("target"))
-    up = up.where(~F.col("target").rlike(SHARED_SUFFIX)).distinct()
-    return up.unionByName(up.select(F.col("target").alias("source"), F.col("source").alias("target")))
+    return up.where(~F.col("target").rlike(SHARED_SUFFIX)).distinct()
 
 
 def host_edges(pages: DataFrame) -> DataFrame:
     """Directed (source, target, links) edges between different hosts.
 
     Links are absolute addresses in ``href`` and ``src`` attributes.  Hosts and the domains
-    above them count as linked both ways, once.
+    above them count as linked both ways, once; but a host that links elsewhere is judged by
+    those links, not by its domain.
     """
     target = F.explode(F.regexp_extract_all(
         "html", F.lit(r"""(?i)\b(?:href|src)\s*=\s*["']?(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""), F.lit(1)))
     links = pages.where(F.col("html").contains("//")).select(F.col("host").alias("source"), target.alias("target"))
-    links = links.select("source", F.lower("target").alias("target"))
-    both = domain_edges(pages.select("host").distinct())
-    return (links.unionByName(both).where("source <> target and source <> '' and target <> ''")
-            .groupBy("source", "target").agg(F.count("*").alias("links")))
+    links = links.select("source", F.lower("target").alias("target")).where("source <> target and source <> '' and target <> ''")
+    links = links.groupBy("source", "target").agg(F.count("*").alias("links")).checkpoint()
+    up = domain_edges(pages.select("host").distinct())
+    down = up.select(F.col("target").alias("source"), F.col("source").alias("target"))
+    both = down.unionByName(up.join(links.select("source").distinct(), "source", "left_anti").select("source", "target"))
+    return links.unionByName(both.withColumn("links", F.lit(1).cast("long"))).groupBy("source", "target").agg(F.sum("links").alias("links"))
 
 
-def spread(seeds: DataFrame, edges: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
-    """Personalised PageRank of each (kind, host) over the ``edges`` of that kind, restarting at the seeds.
+def shares(edges: DataFrame, judged: DataFrame) -> DataFrame:
+    """(kind, source, target, share): how trust and distrust pass between hosts.
 
-    ``seeds`` holds (kind, host, score).  Scores keep the seeds' unit: a host without
-    links in or out keeps its own score.  The lineage is cut every few rounds.
+    A share is the part of a host's links that lead to another host.  Trust takes it along
+    the link, distrust against it.  ``judged`` holds (host, good) of hosts that the rules
+    decide: bad ones pass no trust on, and where judged ones link to does not matter.
     """
-    out = edges.groupBy("kind", "source").agg(F.sum("links").alias("total"))
-    shares = edges.join(out, ["kind", "source"]).select(
-        "kind", "source", "target", (F.col("links") / F.col("total")).alias("share")).checkpoint()
-    linked = shares.select("kind", F.col("target").alias("host")).distinct()
-    base = seeds.join(linked.withColumn("linked", F.lit(True)), ["kind", "host"], "left").select(
-        "kind", "host", F.when(F.col("linked"), (1 - damping) * F.col("score")).otherwise(F.col("score")).alias("score")
-    ).checkpoint()
-    scores = base
+    out = edges.groupBy("source").agg(F.sum("links").alias("total"))
+    known = edges.join(out, "source").join(judged.withColumnRenamed("host", "source"), "source", "left").withColumn(
+        "share", F.col("links") / F.col("total")).checkpoint()
+    trust = known.where("good is null or good").select(F.lit("trust").alias("kind"), "source", "target", "share")
+    return trust.unionByName(known.where("good is null").select(
+        F.lit("distrust").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"), "share"))
+
+
+def spread(seeds: DataFrame, passed: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
+    """Personalised PageRank of each (kind, host) over the shares ``passed`` within that kind.
+
+    ``seeds`` holds (kind, host, score).  Scores keep the seeds' unit: a seed has at least
+    its own score, whatever it links to.  The lineage is cut every few rounds.
+    """
+    seeds, passed = seeds.checkpoint(), passed.checkpoint()
+    scores = seeds
     for k in range(rounds):
-        flow = scores.withColumnRenamed("host", "source").join(shares, ["kind", "source"]).select(
+        flow = scores.withColumnRenamed("host", "source").join(passed, ["kind", "source"]).select(
             "kind", F.col("target").alias("host"), (damping * F.col("score") * F.col("share")).alias("score"))
-        scores = base.unionByName(flow).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        scores = seeds.unionByName(flow).groupBy("kind", "host").agg(F.sum("score").alias("score"))
         if k % 4 == 3 or k == rounds - 1:
             scores = scores.checkpoint()
     return scores
@@ -121,13 +134,11 @@ def judge(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     read = pages.select("page_id", "url", "html").select("page_id", "html", host.alias("host"), path.alias("path"))
     read = read.withColumn("fit", longest_rule(F.col("host"), F.col("path"), rules))
     share = lambda allowed: F.avg(F.when(F.col("fit.allow") == allowed, 1.0).otherwise(0.0))
-    hosts = read.where("host <> ''").groupBy("host").agg(share(True).alias("trust"), share(False).alias("distrust"))
-    seeds = hosts.select("host", F.explode(F.create_map(
-        F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "score")).where("score > 0")
-    edges = host_edges(read).checkpoint()
-    edges = edges.withColumn("kind", F.lit("trust")).unionByName(edges.select(
-        F.col("target").alias("source"), F.col("source").alias("target"), "links", F.lit("distrust").alias("kind")))
-    scores = spread(seeds, edges).groupBy("host").agg(
+    hosts = read.where("host <> ''").groupBy("host").agg(share(True).alias("trust"), share(False).alias("distrust")).checkpoint()
+    judged = hosts.where(F.greatest("trust", "distrust") > LIMIT).select("host", (F.col("trust") > F.col("distrust")).alias("good"))
+    seeds = hosts.where("trust > 0").select(F.lit("trust").alias("kind"), "host", F.col("trust").alias("score")).unionByName(
+        judged.where("not good").select(F.lit("distrust").alias("kind"), "host", F.lit(1.0).alias("score")))
+    scores = spread(seeds, shares(host_edges(read), judged)).groupBy("host").agg(
         *(F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("score"))), F.lit(0.0)).alias(k) for k in ("trust", "distrust")))
     blocked = scores.where((F.col("distrust") > LIMIT) & (F.col("distrust") > F.col("trust"))).select(
         "host", F.lit(True).alias("blocked"))

@@ -160,3 +160,15 @@ def test_hosts_of_a_domain_connect_without_pages_of_its_own(spark):
     pages = spark.createDataFrame([(h, "<a href='/x'>") for h in hosts], "host string, html string")
     up = {("a.b.shop.org", "b.shop.org"), ("b.shop.org", "shop.org"), ("c.shop.org", "shop.org")}
     assert {tuple(e) for e in url_filter.host_edges(pages).collect()} == {(*e, 1) for a, b in up for e in ((a, b), (b, a))}
+
+
+def test_distrust_does_not_thin_out_in_a_farm(spark):
+    to = lambda *hosts: " ".join(f'<a href="https://{h}/x">' for h in hosts)
+    farm = [f"farm{n}.org" for n in range(40)]
+    pages = [(h, to("bad.net")) for h in farm] + [
+        ("bad.net", to(*farm, "fine.com", "news.org")), ("fine.com", to("news.org")), ("news.org", to("bad.net", "fine.com", "else.org")),
+        ("else.org", ""), ("one.ring.org", ""), ("two.ring.org", ""), ("www.alone.org", "")]
+    frame = spark.createDataFrame([(n, f"http://{h}/", html) for n, (h, html) in enumerate(pages)], "page_id long, url string, html string")
+    rules = [url_filter.Rule("bad.net", "/", False), url_filter.Rule("one.ring.org", "/", False), url_filter.Rule("com", "/", True)]
+    blocked = {r.host for r in url_filter.judge(frame, rules).where("verdict = 'block'").collect()}
+    assert blocked == {*farm, "bad.net", "one.ring.org", "two.ring.org"}
