@@ -4,7 +4,8 @@ A text becomes a normalised TF-IDF vector of its character pairs and triples, ha
 to a fixed number of dimensions.  Each language is described by several centroids,
 clustered from a bounded sample of labelled texts; a text gets the language of the
 centroid with the largest cosine.  A text that lies much further from its nearest
-centroid than any labelled text of that language does is marked as rejected.
+centroid than labelled texts of that language and of about its length do is marked as
+rejected: short texts lie further from every centroid than long ones.
 
 A null text or one without a letter is ``und`` with score 0 and is rejected.  Without
 any labelled text every document is ``und``.
@@ -29,8 +30,13 @@ SAMPLE_TEXTS = 2000
 #: Languages that can be learned: those with the most labelled texts.
 MAX_LANGUAGES = 200
 CENTROIDS = 4
-#: A text is rejected below this share of the smallest cosine of its language's labelled texts.
-REJECT_SHARE = 0.5
+#: A text is rejected below this share of the cosine that nearly all labelled texts of its language and length reach.
+REJECT_SHARE = 0.35
+LOW_QUANTILE = 0.01
+#: Bands of text length; each holds texts of up to twice as many n-grams as the one before.
+BANDS = 32
+#: A band with fewer labelled texts may be stricter than its neighbour by chance, so that one bounds it.
+BAND_TEXTS = 5
 UNKNOWN = "und"
 
 _LETTER = re.compile(r"[^\W\d_]")
@@ -64,9 +70,34 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.where(length > 0, length, 1)
 
 
+def length_bands(counts: np.ndarray) -> np.ndarray:
+    """The length band of each row of n-gram counts."""
+    return np.minimum(np.log2(np.maximum(counts.sum(axis=1), 1)).astype(int), BANDS - 1)
+
+
+def rejection_limits(cosines: np.ndarray, bands: np.ndarray) -> np.ndarray:
+    """The limit of every length band, from the cosines and bands of one language's labelled texts.
+
+    Bands between known ones are interpolated.  Below them, the cosine falls with the
+    square root of the length, as that of a random sample does.
+    """
+    known: list[int] = []
+    low: list[float] = []
+    for band in np.unique(bands)[::-1].tolist():
+        own = cosines[bands == band]
+        value = float(np.quantile(own, LOW_QUANTILE))
+        if known and len(own) < BAND_TEXTS:
+            value = min(value, low[-1] * 0.5 ** ((known[-1] - band) / 2))
+        known.append(band)
+        low.append(value)
+    every = np.arange(BANDS)
+    shorter = 0.5 ** (np.maximum(0, known[-1] - every) / 2)
+    return REJECT_SHARE * np.interp(every, known[::-1], low[::-1]) * shorter
+
+
 @dataclass(frozen=True)
 class Model:
-    """Centroids (rows), the language and rejection limit of each, and the weight of every dimension."""
+    """Centroids (rows), the language and rejection limits (by length band) of each, and the weight of every dimension."""
 
     languages: list[str]
     centroids: np.ndarray
@@ -80,13 +111,14 @@ class Model:
         """(language, cosine, rejected) of each text."""
         if not self.languages:
             return [(UNKNOWN, 0.0, True)] * len(parts)
-        cosines = self.vectors(ngram_counts(parts)) @ self.centroids.T
+        counts = ngram_counts(parts)
+        cosines = self.vectors(counts) @ self.centroids.T
         best = np.argmax(cosines, axis=1)
         out = []
-        for text, k, row in zip(parts, best.tolist(), cosines):
+        for text, k, row, limit in zip(parts, best.tolist(), cosines, self.limits[best, length_bands(counts)].tolist()):
             if _LETTER.search(text):
                 score = min(1.0, max(0.0, float(row[k])))
-                out.append((self.languages[k], score, score < self.limits[k]))
+                out.append((self.languages[k], score, score < limit))
             else:
                 out.append((UNKNOWN, 0.0, True))
         return out
@@ -105,16 +137,16 @@ def _cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
 def build_model(labels: list[str], counts: np.ndarray) -> Model:
     """A model from the n-gram counts of labelled texts."""
     weights = (np.log((1 + len(labels)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
-    model = Model([], np.zeros((0, DIMENSIONS), np.float32), np.zeros(0), weights)
-    vectors, labels = model.vectors(counts), np.array(labels, dtype=object)
+    model = Model([], np.zeros((0, DIMENSIONS), np.float32), np.zeros((0, BANDS)), weights)
+    vectors, bands, labels = model.vectors(counts), length_bands(counts), np.array(labels, dtype=object)
     names, centroids, limits = [], [], []
     for name in sorted(set(labels)):
         own = vectors[labels == name]
         centres = _cluster(own, CENTROIDS)
         names += [name] * len(centres)
         centroids += list(centres)
-        limits += [REJECT_SHARE * float((own @ centres.T).max(axis=1).min())] * len(centres)
-    return Model(names, np.array(centroids, np.float32).reshape(-1, DIMENSIONS), np.array(limits), weights)
+        limits += [rejection_limits((own @ centres.T).max(axis=1), bands[labels == name])] * len(centres)
+    return Model(names, np.array(centroids, np.float32).reshape(-1, DIMENSIONS), np.array(limits).reshape(-1, BANDS), weights)
 
 
 def fit(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "lang",
