@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 import secrets
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
@@ -102,9 +103,23 @@ def permute(value: int, size: int, key: bytes, tweak: str) -> int:
             return value
 
 
+@lru_cache(maxsize=1 << 16)
+def _alphabet(char: str) -> str | None:
+    """The characters that may replace this one, itself included; None for what is neither letter nor digit.
+
+    Letters outside ``ALPHABETS`` are replaced by those of their script and kind among the 256
+    code points around them.
+    """
+    if ord(char) in _CLASS or not char.isalnum():
+        return _CLASS.get(ord(char))
+    kind = lambda c: (unicodedata.category(c), re.split("[ -]", unicodedata.name(c, ""))[0])
+    first = ord(char) & ~0xFF
+    return "".join(c for c in map(chr, range(first, first + 256)) if ord(c) not in _CLASS and kind(c) == kind(char))
+
+
 def _permute_text(text: str, key: bytes, tweak: str) -> str:
-    """Permute the text within all texts of its format; characters outside the alphabets stay."""
-    classes = [_CLASS.get(ord(c)) for c in text]
+    """Permute the text within all texts of its format; characters that are neither letters nor digits stay."""
+    classes = [_alphabet(c) for c in text]
     shape = "".join(c if a is None else a[0] for c, a in zip(text, classes))
     value, size = 0, 1
     for c, a in zip(text, classes):
@@ -178,9 +193,11 @@ def pseudonymise(text: str, key: bytes) -> tuple[str, list[str]]:
     given: dict[str, str] = {}
     taken = set(entities)
     for entity, kind in entities.items():
-        draw = 0
-        while (new := surrogate(entity, kind, key, draw)) in taken and draw < 100:
+        draw, form = 0, entity
+        while (new := surrogate(form, kind, key, draw)) in taken:
             draw += 1
+            if draw % 100 == 0:  # All texts of this format may be taken, so a longer one is needed.
+                form += form[-1]
         given[entity] = new
         taken.add(new)
     out, at = [], 0
