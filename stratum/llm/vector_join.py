@@ -9,14 +9,15 @@ double precision.  Projection never lengthens a distance, so no link is lost.  E
 vectors are compared once and count as often as they occur, so a vector that fills a
 large part of the table costs no more than a rare one.
 
-Only vectors with equal, non-null labels are compared.  A null or zero vector and one
-with null or non-finite components links with nothing, as does one whose length differs
-from the most common length.  Rows that share an id are compared as separate vectors.
+Only vectors of the same length with equal, non-null labels are compared; each length is
+joined by itself.  A null or zero vector and one with null or non-finite components links
+with nothing.  Rows that share an id are compared as separate vectors.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -43,11 +44,8 @@ def _prepared(vectors: DataFrame) -> DataFrame:
     """(id, label, unit vector, content) of every vector that can link; equal vectors of one label share their content."""
     rows = vectors.select(F.col("vec_id").alias("id"), "label", F.col("embedding").cast("array<double>").alias("vector"))
     rows = rows.where(F.col("label").isNotNull() & F.col("id").isNotNull() & F.coalesce(_sound(F.col("vector")), F.lit(False)))
-    size = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if size is None:
-        return rows.withColumn("content", F.lit(""))
     largest = F.array_max(F.transform("vector", F.abs))
-    scaled = rows.where(F.size("vector") == size["size"]).withColumn("vector", F.transform("vector", lambda x: x / largest))
+    scaled = rows.withColumn("vector", F.transform("vector", lambda x: x / largest))
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
     unit = scaled.withColumn("length", length).select(
         "id", "label", F.transform("vector", lambda x: x / F.col("length")).alias("vector"))
@@ -63,10 +61,11 @@ def _distinct(rows: DataFrame) -> DataFrame:
 def _blocks(rows: DataFrame, epsilon: float) -> DataFrame:
     """Runs of the grid order: label, block number, bounding box, and the members' ids, contents, copies and packed vectors."""
     size = F.size("vector")
-    width = rows.select(size).first()
-    axes = np.zeros((0, 0))
-    if width is not None:
-        model = PCA(k=min(DIMENSIONS, width[0]), inputCol="point", outputCol="projected").fit(
+    widths = rows.select(size).head(2)
+    # A single vector has no principal components; any axis will do.
+    axes = np.eye(widths[0][0], 1) if widths else np.zeros((0, 0))
+    if len(widths) > 1:
+        model = PCA(k=min(DIMENSIONS, widths[0][0]), inputCol="point", outputCol="projected").fit(
             rows.select(array_to_vector("vector").alias("point")))
         axes = model.pc.toArray()
     place = [F.aggregate(F.zip_with("vector", F.lit([float(x) for x in axis]), lambda v, a: v * a),
@@ -184,10 +183,16 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     # A little wider than the exact distance, to be safe from rounding; cosines decide.
     epsilon = math.sqrt(2 - 2 * cosine) + 1e-6
     rows = _prepared(vectors)
-    blocks = _blocks(_distinct(rows), epsilon)
-    links = _links(blocks, _near_blocks(blocks, epsilon), epsilon, cosine).checkpoint()
+    sizes = rows.groupBy(F.size("vector").alias("size")).count().where("count > 1").orderBy("size").collect()
+    joined = []
+    for size in [r["size"] for r in sizes] or [0]:
+        blocks = _blocks(_distinct(rows.where(F.size("vector") == size)), epsilon)
+        joined.append((blocks.select(F.inline(F.arrays_zip("contents", "ids", "copies"))).toDF("content", "root", "copies"),
+                       _links(blocks, _near_blocks(blocks, epsilon), epsilon, cosine)))
+    distinct, links = (reduce(DataFrame.unionByName, parts) for parts in zip(*joined))
+    links = links.checkpoint()
     others = links.groupBy("content").agg(F.sum("links").alias("links"))
-    groups = blocks.select(F.inline(F.arrays_zip("contents", "ids", "copies"))).toDF("content", "root", "copies").join(
+    groups = distinct.join(
         others, "content", "left").withColumn("links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1).where("links > 0")
     members = rows.select("id", "content").join(groups, "content").select("id", "root", "links").checkpoint()
     counts = members.groupBy("id").agg(F.sum("links").alias("n_links"))

@@ -101,6 +101,13 @@ def test_rows_that_share_an_id_are_separate_vectors(spark):
         (1, 1, 1), (2, 3, 1), (2, 3, 1), (3, 4, 1), (3, 4, 1), (4, 0, 4)]
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rows = [(1, [1.0, 0.0], 0), (2, [1.0, 0.01], 0), (3, [2.0, 0.0], 0), (4, [1.0, 0.0, 0.0], 0), (5, [3.0, 0.0, 0.0], 0), (6, [1.0], 0)]
+    found = vector_join.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {
+        1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (1, 4), 5: (1, 4), 6: (0, 6)}
+
+
 def test_near_vectors_of_an_empty_table(spark):
     assert vector_join.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
