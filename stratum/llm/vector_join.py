@@ -40,15 +40,26 @@ def _sound(vector) -> F.Column:
     return finite & F.exists(value, lambda x: x != 0)
 
 
+def _let(value, use) -> F.Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _unit(vector) -> F.Column:
+    """The vector at length 1; it is scaled by its largest component first, so that squares stay finite."""
+    scaled = _let(F.array_max(F.transform(vector, F.abs)), lambda largest: F.transform(vector, lambda x: x / largest))
+    squares = lambda v: F.aggregate(v, F.lit(0.0), lambda a, x: a + x * x)
+    return _let(scaled, lambda v: _let(F.sqrt(squares(v)), lambda length: F.transform(v, lambda x: x / length)))
+
+
 def _prepared(vectors: DataFrame) -> DataFrame:
-    """(id, label, unit vector, content) of every vector that can link; equal vectors of one label share their content."""
+    """(id, label, unit vector, content) of every vector that can link; equal vectors of one label share their content.
+
+    The rows are stored, so that later filters cannot move below the normalisation and repeat it.
+    """
     rows = vectors.select(F.col("vec_id").alias("id"), "label", F.col("embedding").cast("array<double>").alias("vector"))
     rows = rows.where(F.col("label").isNotNull() & F.col("id").isNotNull() & F.coalesce(_sound(F.col("vector")), F.lit(False)))
-    largest = F.array_max(F.transform("vector", F.abs))
-    scaled = rows.withColumn("vector", F.transform("vector", lambda x: x / largest))
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
-    unit = scaled.withColumn("length", length).select(
-        "id", "label", F.transform("vector", lambda x: x / F.col("length")).alias("vector"))
+    unit = rows.withColumn("vector", _unit(F.col("vector"))).checkpoint()
     return unit.withColumn("content", F.concat_ws(":", F.xxhash64("label", "vector"), F.xxhash64(F.lit(1), "vector", "label")))
 
 
