@@ -17,8 +17,6 @@ Null texts hold no words.  Words are counted over all rows, repeated ones includ
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,6 +31,8 @@ MIN_COUNT = 2
 DOMINANCE = 10
 #: The masks of an edge hold one bit per length.
 TRIE_LETTERS = 63
+#: The frontier is stored after this many levels.
+LEVELS_PER_JOB = 5
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -70,26 +70,28 @@ def _near_in_trie(words: DataFrame) -> DataFrame:
     both = words.select(F.explode(F.array(F.concat(F.lit(">"), "word"), F.concat(F.lit("<"), F.reverse("word")))).alias("word"))
     both = both.withColumn("size", F.length("word")).withColumn("half", F.expr("1 + (size - 1) div 2")).checkpoint()
     first, last = both.agg(F.min("half"), F.max("size")).first()
-    edited, found = None, []
+    edited = None
     for depth in range(first or 0, (last or -1) + 1):
         own = both.where((F.col("half") <= depth) & (F.col("size") >= depth)).select(
             "word", "size", F.lit(depth).alias("at"), F.substring("word", 1, depth).alias("node"), F.lit(0).alias("edits"))
-        states = own if edited is None else own.unionByName(edited)
+        states = (own if edited is None else own.unionByName(edited)).withColumn("done", F.expr("edits = 1 AND at = size"))
+        edges = _edges(both, depth)
         # Of two words that differ in one letter, the one with the smaller letter finds the other.
-        steps = F.expr(f"""CASE WHEN edits = 1 THEN IF(letter = {_letter('at')}, array(at + 1), NULL)
+        steps = F.expr(f"""CASE WHEN done THEN array(at)
+                                WHEN edits = 1 THEN IF(letter = {_letter('at')}, array(at + 1), NULL)
                                 WHEN letter > {_letter('at')} AND at < size THEN array(at, at + 1)
                                 WHEN letter <> {_letter('at')} THEN array(at) END""")
-        moved = states.join(_edges(both, depth), "node").select(
-            "word", "size", "lengths", "next", "second", F.concat("node", "letter").alias("node"), F.explode(steps).alias("at"))
-        leads_on = F.expr(f"""lengths & shiftleft(1L, size - at) <> 0 AND (at >= size OR next & {_bit(_letter('at'))} <> 0)
+        moved = states.join(edges.withColumnRenamed("node", "above"), (F.col("node") == F.col("above")) & ~F.col("done"), "left").select(
+            "word", "size", "done", "lengths", "next", "second", F.expr("IF(done, node, concat(node, letter))").alias("node"), F.explode(steps).alias("at"))
+        leads_on = F.expr(f"""done OR lengths & shiftleft(1L, size - at) <> 0 AND (at >= size OR next & {_bit(_letter('at'))} <> 0)
                               AND (at + 1 >= size OR second & {_bit(_letter('at + 1'))} <> 0)""")
-        moved = moved.where(leads_on).select("word", "size", "at", "node", F.lit(1).alias("edits")).checkpoint()
-        found.append(moved.where("at = size").select("word", F.col("node").alias("near")))
-        edited = moved.where("at < size")
-    if not found:
+        edited = moved.where(leads_on).select("word", "size", "at", "node", F.lit(1).alias("edits"))
+        if depth == last or depth % LEVELS_PER_JOB == 0:
+            edited = edited.checkpoint()
+    if edited is None:
         return words.select("word", F.col("word").alias("near")).limit(0)
     plain = lambda c: F.when(F.substring(c, 1, 1) == ">", F.expr(f"substring({c}, 2)")).otherwise(F.reverse(F.expr(f"substring({c}, 2)")))
-    return reduce(DataFrame.unionByName, found).select(plain("word").alias("word"), plain("near").alias("near"))
+    return edited.where("at = size").select(plain("word").alias("word"), plain("node").alias("near"))
 
 
 def _omissions(batches):
