@@ -26,7 +26,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm.components import connected_components, local_roots
+from stratum.llm.components import local_roots
+from stratum.operators.components import connected_components
 from stratum.session import shared_dir
 
 DIMENSIONS = 4
