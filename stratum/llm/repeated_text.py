@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm.batches import slices
-from stratum.llm.shingles import mix
+from stratum.llm.shingles import mix, powers
 from stratum.llm.suffix_arrays import common_prefixes, suffix_array
 from stratum.session import shared_dir
 
@@ -36,27 +36,33 @@ GROUP_CONTEXTS = 8192
 ARRAY_BYTES = 1 << 20
 #: Stands between contexts; UTF-8 never uses it.
 _GAP = 0xFF
-_STEP = 0x9E3779B97F4A7C15
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_UNSTEP = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
+_SPREAD = mix(np.arange(1, 257, dtype=np.uint64))
 
 
-def _sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Prefix sums of the bytes times the powers of an odd number, and the powers of its inverse."""
-    powers = lambda base: np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(len(data), base, dtype=np.uint64)]))
-    spread = mix(np.arange(256, dtype=np.uint64) + np.uint64(1))
-    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(spread[data] * powers(_STEP)[:-1])]), powers(pow(_STEP, -1, 2**64))
+def _sums(data: np.ndarray) -> np.ndarray:
+    """Prefix sums of the bytes' random numbers times the powers of an odd one."""
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(_SPREAD[data] * powers(_STEP, len(data)))])
 
 
 def _smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
-    """For each position the place of the smallest of ``width`` values from there on; of equal ones, the first."""
-    place = np.arange(len(values))
-    span = 1
-    # Spans double until two of them, overlapping, cover the width.
-    while 2 * span <= width:
-        a, b = place[:-span], place[span:]
-        place = np.where(values[b] < values[a], b, a)
-        span *= 2
-    a, b = place[: len(values) - width + 1], place[width - span :]
-    return np.where(values[b] < values[a], b, a)
+    """For each position the place of the smallest of ``width`` values from there on; of equal ones, the first.
+
+    Only the bits above the lowest ones count, which make room for the place in its block.
+    """
+    bits = np.uint64(width.bit_length())
+    blocks = np.full(-(-len(values) // width) * width, np.iinfo(np.uint64).max)
+    blocks[: len(values)] = values
+    blocks = blocks.reshape(-1, width)
+    blocks = blocks >> bits << bits | np.arange(width, dtype=np.uint64)
+    # A window is the end of one block and the start of the next.
+    left = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()[: len(values) - width + 1]
+    right = np.minimum.accumulate(blocks, axis=1).ravel()[width - 1 : len(values)]
+    start = np.arange(len(left))
+    first = left >> bits <= right >> bits
+    place = np.where(first, left, right) & ((np.uint64(1) << bits) - np.uint64(1))
+    return np.where(first, start, start + width - 1) // width * width + place.astype(np.int64)
 
 
 def anchors_of(data: np.ndarray, size: int = SIZE) -> list[np.ndarray]:
@@ -67,7 +73,7 @@ def anchors_of(data: np.ndarray, size: int = SIZE) -> list[np.ndarray]:
     """
     if len(data) < size:
         return [np.zeros(0, dtype=np.int64)] * 5
-    sums, back = _sums(data)
+    sums, back = _sums(data), powers(_UNSTEP, len(data))
     grams = mix((sums[ANCHOR:] - sums[:-ANCHOR]) * back[: len(data) - ANCHOR + 1])
     at = _smallest_ahead(grams, size - ANCHOR + 1)
     first = np.flatnonzero(np.diff(at, prepend=-1))

@@ -30,7 +30,7 @@ def _power_table(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
+def powers(base: np.uint64, n: int) -> np.ndarray:
     """The first ``n`` powers; tables are kept by powers of two."""
     return _power_table(int(base), 1 << max(16, n.bit_length()))[:n]
 
@@ -53,8 +53,8 @@ def word_hashes(texts: list[str], gaps: np.ndarray = WHITE_SPACE) -> tuple[np.nd
     edge = np.flatnonzero(np.diff(gap, prepend=True))
     starts, stops = edge[0::2], edge[1::2]
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE[data] * _powers(_STEP, len(data)), out=sums[1:])
-    words = mix((sums[stops] - sums[starts]) * _powers(_UNSTEP, len(data))[starts])
+    np.cumsum(_BYTE[data] * powers(_STEP, len(data)), out=sums[1:])
+    words = mix((sums[stops] - sums[starts]) * powers(_UNSTEP, len(data))[starts])
     return words, np.concatenate([[0], np.searchsorted(starts, ends)])
 
 
