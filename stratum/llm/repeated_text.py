@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from stratum.llm.batches import slices
 from stratum.llm.shingles import mix, powers
 from stratum.llm.suffix_arrays import common_prefixes, suffix_array
-from stratum.session import shared_dir
+from stratum.operators.joins import small_side
+from stratum.session import fresh_dir
 
 SIZE = 200
 ANCHOR = 32
@@ -142,25 +143,34 @@ def _count_each(contexts: DataFrame, size: int) -> DataFrame:
     return hashed.join(repeated, ["gram", "one", "two"]).select("gram", "context", "first", F.col("first").alias("last"))
 
 
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    """The rows, written once to the session's shared folder."""
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _repeated_spans(docs: DataFrame, size: int) -> DataFrame:
     """(row, spans) of the rows that hold repeated passages; spans (start, end) may overlap."""
     anchors = _anchors(docs, size)
     shared = anchors.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
-    anchors = anchors.join(shared, "gram", "left_semi").checkpoint()
+    anchors = _stored(anchors.join(shared, "gram", "left_semi").select("row", "first", "last", "gram", "context"), "anchors")
     place = F.struct("row", "first", "last")
-    contexts = anchors.groupBy("gram", "context").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("place")).checkpoint()
+    contexts = _stored(anchors.groupBy("gram", "context").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("place")), "contexts")
     kinds = contexts.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    wanted = contexts.join(kinds, "gram").groupBy("place.row").agg(F.collect_list(F.struct("gram", "context", "kinds", "place.first", "place.last")).alias("found"))
+    wanted = _stored(contexts.join(kinds, "gram").groupBy("place.row").agg(
+        F.collect_list(F.struct("gram", "context", "kinds", "place.first", "place.last")).alias("found")), "wanted")
     bytes_ = F.col("text").cast("binary")
-    texts = docs.join(wanted, "row").select(bytes_.alias("text"), F.inline("found")).select(
-        "gram", "context", "kinds", F.substring("text", F.col("first") + 1, F.col("last") - F.col("first") + size).alias("text")).checkpoint()
+    # Only texts that stand for a context are moved.
+    texts = _stored(docs.join(small_side(wanted.select("row")), "row", "left_semi").join(wanted, "row").select(bytes_.alias("text"), F.inline("found")).select(
+        "gram", "context", "kinds", F.substring("text", F.col("first") + 1, F.col("last") - F.col("first") + size).alias("text")), "texts")
     whole = contexts.where("copies > 1").select("gram", "context", F.lit(0).cast("long").alias("first"), (F.col("place.last") - F.col("place.first")).alias("last"))
     marks = whole.unionByName(_search(texts.where(F.col("kinds") <= GROUP_CONTEXTS), size)).unionByName(
         _count_each(texts.where(F.col("kinds") > GROUP_CONTEXTS), size))
     parts = marks.groupBy("gram", "context").agg(F.collect_list(F.struct("first", "last")).alias("parts"))
     spans = F.transform("parts", lambda p: F.struct((F.col("first") + p["first"]).alias("start"), (F.col("first") + p["last"] + size).alias("end")))
-    return anchors.select("row", "gram", "context", "first").join(parts, ["gram", "context"]).groupBy("row").agg(
-        F.flatten(F.collect_list(spans)).alias("spans"))
+    return _stored(anchors.select("row", "gram", "context", "first").join(parts, ["gram", "context"]).groupBy("row").agg(
+        F.flatten(F.collect_list(spans)).alias("spans")), "spans")
 
 
 def without_repeated_text(docs: DataFrame, size: int = SIZE) -> DataFrame:
@@ -171,9 +181,12 @@ def without_repeated_text(docs: DataFrame, size: int = SIZE) -> DataFrame:
     """
     if size <= ANCHOR:
         raise ValueError(f"passages must be longer than {ANCHOR} bytes")
-    shared_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text").withColumn("row", F.xxhash64("doc_id", "text"))
-    found = docs.join(_repeated_spans(docs, size), "row", "left").select("doc_id", "text", "spans")
+    spans = _repeated_spans(docs, size)
+    rows = small_side(spans.select("row"))
+    # Texts without repeats stay where they are.
+    clean = docs.join(rows, "row", "left_anti").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    found = docs.join(rows, "row", "left_semi").join(spans, "row").unionByName(clean).select("doc_id", "text", "spans")
 
     def cut(batches):
         for batch in slices(batches, "text"):
