@@ -57,11 +57,15 @@ def _bit(letter: str) -> str:
 
 
 def _edges(words: DataFrame, depth: int) -> DataFrame:
-    """(node, letter) of the trie's edges at a depth, with the lengths and the next two letters found below."""
-    return words.where(F.col("size") > depth).groupBy(
-        F.substring("word", 1, depth).alias("node"), F.expr(_letter(depth)).alias("letter")).agg(
-        F.expr(f"bit_or(shiftleft(1L, size - {depth + 1}))").alias("lengths"),
-        F.expr(f"bit_or({_bit(_letter(depth + 1))})").alias("next"), F.expr(f"bit_or({_bit(_letter(depth + 2))})").alias("second"))
+    """(node, letter) of the trie's edges at a depth, with the lengths and the next two letters found below.
+
+    They are dealt out by node once, for the grouping as well as for the join with the frontier.
+    """
+    steps = words.where(F.col("size") > depth).select(
+        F.substring("word", 1, depth).alias("node"), F.expr(_letter(depth)).alias("letter"), F.expr(f"shiftleft(1L, size - {depth + 1})").alias("length"),
+        F.expr(_bit(_letter(depth + 1))).alias("next"), F.expr(_bit(_letter(depth + 2))).alias("second"))
+    return steps.repartition("node").groupBy("node", "letter").agg(
+        F.bit_or("length").alias("lengths"), F.bit_or("next").alias("next"), F.bit_or("second").alias("second"))
 
 
 def _near_in_trie(words: DataFrame) -> DataFrame:
