@@ -60,8 +60,10 @@ def _edges(words: DataFrame, depth: int) -> DataFrame:
     """(node, letter) of the trie's edges at a depth, with the lengths and the next two letters found below.
 
     They are dealt out by node once, for the grouping as well as for the join with the frontier.
+    States at this depth are past their word's first half, and near words are at most one letter
+    longer, so words whose first half ends more than one level further down are left out.
     """
-    steps = words.where(F.col("size") > depth).select(
+    steps = words.where((F.col("size") > depth) & (F.col("half") <= depth + 1)).select(
         F.substring("word", 1, depth).alias("node"), F.expr(_letter(depth)).alias("letter"), F.expr(f"shiftleft(1L, size - {depth + 1})").alias("length"),
         F.expr(_bit(_letter(depth + 1))).alias("next"), F.expr(_bit(_letter(depth + 2))).alias("second"))
     return steps.repartition("node").groupBy("node", "letter").agg(
