@@ -17,6 +17,8 @@ Null texts hold no words.  Words are counted over all rows, repeated ones includ
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,7 +33,7 @@ MIN_COUNT = 2
 DOMINANCE = 10
 #: The masks of an edge hold one bit per length.
 TRIE_LETTERS = 63
-#: The frontier is stored after this many levels.
+#: The frontier is stored after this many levels; states at their word's end then leave it.
 LEVELS_PER_JOB = 5
 _BASE = 0x9E3779B97F4A7C15
 
@@ -76,7 +78,7 @@ def _near_in_trie(words: DataFrame) -> DataFrame:
     both = words.select(F.explode(F.array(F.concat(F.lit(">"), "word"), F.concat(F.lit("<"), F.reverse("word")))).alias("word"))
     both = both.withColumn("size", F.length("word")).withColumn("half", F.expr("1 + (size - 1) div 2")).checkpoint()
     first, last = both.agg(F.min("half"), F.max("size")).first()
-    edited = None
+    edited, finished = None, []
     for depth in range(first or 0, (last or -1) + 1):
         own = both.where((F.col("half") <= depth) & (F.col("size") >= depth)).select(
             "word", "size", F.lit(depth).alias("at"), F.substring("word", 1, depth).alias("node"), F.lit(0).alias("edits"))
@@ -94,10 +96,12 @@ def _near_in_trie(words: DataFrame) -> DataFrame:
         edited = moved.where(leads_on).select("word", "size", "at", "node", F.lit(1).alias("edits"))
         if depth == last or depth % LEVELS_PER_JOB == 0:
             edited = edited.checkpoint()
-    if edited is None:
+            finished.append(edited.where("at = size"))
+            edited = edited.where("at < size")
+    if not finished:
         return words.select("word", F.col("word").alias("near")).limit(0)
     plain = lambda c: F.when(F.substring(c, 1, 1) == ">", F.expr(f"substring({c}, 2)")).otherwise(F.reverse(F.expr(f"substring({c}, 2)")))
-    return edited.where("at = size").select(plain("word").alias("word"), plain("node").alias("near"))
+    return reduce(DataFrame.unionByName, finished).select(plain("word").alias("word"), plain("node").alias("near"))
 
 
 def _omissions(batches):
