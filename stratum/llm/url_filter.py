@@ -4,8 +4,8 @@ A rule names a host and a path prefix; it fits the host and all its subdomains,
 the longest fitting rule decides.  Pages without a rule are judged by their host's
 place in the link graph, by personalised PageRank over host-to-host edges.  Trust flows
 from hosts with allowed pages along links, divided among all that they link to.  Distrust
-is the PageRank that blocked hosts have for a walk starting at the judged host: how likely
-its links lead there.  As a share of the host's own walks it does not thin out when many
+is the PageRank that blocked pages' hosts have for a walk starting at the judged host: how
+likely its links lead there, weighted by the blocked share of each host's pages.  As a share of the host's own walks it does not thin out when many
 hosts link to the same blocked one.
 
 A null url or one without ``://`` has an empty host and path; no rule fits it, it takes
@@ -39,7 +39,10 @@ RULES = (
     Rule("net", "/fr/", False),
 )
 DAMPING = 0.85
-ROUNDS = 12
+#: Scores are final once what is still to come adds less than this to a host.
+TOLERANCE = 0.01
+#: The scores are stored, and looked at, after this many rounds.
+ROUNDS_PER_JOB = 4
 #: A host is blocked once more than this share of its pages is, or of the walks from it end at blocked hosts.
 LIMIT = 0.5
 #: Two-part endings under which anyone can register a domain.
@@ -110,21 +113,25 @@ def shares(edges: DataFrame, judged: DataFrame) -> DataFrame:
         F.lit("distrust").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"), "share"))
 
 
-def spread(seeds: DataFrame, passed: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
+def spread(seeds: DataFrame, passed: DataFrame, tolerance: float = TOLERANCE, damping: float = DAMPING) -> DataFrame:
     """Personalised PageRank of each (kind, host) over the shares ``passed`` within that kind.
 
     ``seeds`` holds (kind, host, score).  Scores keep the seeds' unit: a seed has at least
-    its own score, whatever it links to.  The lineage is cut every few rounds.
+    its own score, whatever it links to.  What a number of rounds adds bounds what all later
+    ones can add, as every round passes on at most ``damping`` of what the last one moved.
     """
-    seeds, passed = seeds.checkpoint(), passed.checkpoint()
-    scores = seeds
-    for k in range(rounds):
-        flow = scores.withColumnRenamed("host", "source").join(passed, ["kind", "source"]).select(
-            "kind", F.col("target").alias("host"), (damping * F.col("score") * F.col("share")).alias("score"))
-        scores = seeds.unionByName(flow).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if k % 4 == 3 or k == rounds - 1:
-            scores = scores.checkpoint()
-    return scores
+    passed, seeds = passed.checkpoint(), seeds.checkpoint()
+    scores, left = seeds, damping ** ROUNDS_PER_JOB
+    while True:
+        before = scores.withColumnRenamed("score", "before")
+        for _ in range(ROUNDS_PER_JOB):
+            flow = scores.withColumnRenamed("host", "source").join(passed, ["kind", "source"]).select(
+                "kind", F.col("target").alias("host"), (damping * F.col("score") * F.col("share")).alias("score"))
+            scores = seeds.unionByName(flow).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        scores = scores.checkpoint()
+        added = scores.join(before, ["kind", "host"], "left").agg(F.max(F.col("score") - F.coalesce("before", F.lit(0.0)))).first()[0]
+        if (added or 0.0) * left / (1 - left) < tolerance:
+            return scores
 
 
 def judge(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -137,7 +144,7 @@ def judge(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     hosts = read.where("host <> ''").groupBy("host").agg(share(True).alias("trust"), share(False).alias("distrust")).checkpoint()
     judged = hosts.where(F.greatest("trust", "distrust") > LIMIT).select("host", (F.col("trust") > F.col("distrust")).alias("good"))
     seeds = hosts.where("trust > 0").select(F.lit("trust").alias("kind"), "host", F.col("trust").alias("score")).unionByName(
-        judged.where("not good").select(F.lit("distrust").alias("kind"), "host", F.lit(1.0).alias("score")))
+        hosts.where("distrust > 0").select(F.lit("distrust").alias("kind"), "host", F.col("distrust").alias("score")))
     scores = spread(seeds, shares(host_edges(read), judged)).groupBy("host").agg(
         *(F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("score"))), F.lit(0.0)).alias(k) for k in ("trust", "distrust")))
     blocked = scores.where((F.col("distrust") > LIMIT) & (F.col("distrust") > F.col("trust"))).select(

@@ -169,6 +169,20 @@ def test_hosts_of_a_domain_connect_without_pages_of_its_own(spark):
     assert {tuple(e) for e in url_filter.host_edges(pages).collect()} == {(*e, 1) for a, b in up for e in ((a, b), (b, a))}
 
 
+def test_scores_equal_a_plain_pagerank(spark):
+    shared_dir(spark)
+    rng = np.random.default_rng(5)
+    links = rng.random((12, 12)) * (rng.random((12, 12)) < 0.3)
+    links /= np.maximum(links.sum(axis=1, keepdims=True), 1e-9)
+    start = np.where(np.arange(12) < 3, 0.5, 0.0)
+    passed = spark.createDataFrame([("distrust", str(b), str(a), float(links[a, b])) for a, b in np.argwhere(links > 0)],
+                                   "kind string, source string, target string, share double")
+    seeds = spark.createDataFrame([("distrust", str(k), 0.5) for k in range(3)], "kind string, host string, score double")
+    want = np.linalg.solve(np.eye(12) - url_filter.DAMPING * links, start)
+    found = {int(r.host): r.score for r in url_filter.spread(seeds, passed).collect()}
+    assert all(abs(found.get(k, 0.0) - want[k]) < url_filter.TOLERANCE for k in range(12))
+
+
 def test_distrust_does_not_thin_out_in_a_farm(spark):
     to = lambda *hosts: " ".join(f'<a href="https://{h}/x">' for h in hosts)
     farm = [f"farm{n}.org" for n in range(40)]
