@@ -27,8 +27,6 @@ from stratum.llm.batches import slices, texts
 DIMENSIONS = 1 << 13
 #: Labelled texts used for fitting, over all languages together; each language gets an equal share.
 SAMPLE_TEXTS = 2000
-#: Languages that can be learned: those with the most labelled texts.
-MAX_LANGUAGES = 200
 CENTROIDS = 4
 #: A text is rejected below this share of the cosine that nearly all labelled texts of its language and length reach.
 REJECT_SHARE = 0.35
@@ -150,16 +148,18 @@ def build_model(labels: list[str], counts: np.ndarray) -> Model:
 
 
 def fit(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "lang",
-        sample_texts: int = SAMPLE_TEXTS) -> Model:
+        sample_texts: int = SAMPLE_TEXTS, max_languages: int | None = None) -> Model:
     """Learn from about ``sample_texts`` labelled rows, chosen by a hash of their ids with an equal share per language.
 
+    All labels are learned, or the ``max_languages`` with the most texts where labels may be noise.
     Rows without a label, a text or a letter teach nothing.  Texts are turned into
     counts on the executors; only the sample's counts reach the driver.
     """
     rows = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                            F.col(label_column).cast("string").alias("label"))
     rows = rows.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = rows.groupBy("label").count().orderBy(F.desc("count"), "label").limit(MAX_LANGUAGES).collect()
+    sizes = rows.groupBy("label").count().orderBy(F.desc("count"), "label")
+    sizes = (sizes if max_languages is None else sizes.limit(max_languages)).collect()
     share = max(1, sample_texts // max(1, len(sizes)))
     picked = F.lit(False)
     for label, n in sizes:
