@@ -8,9 +8,10 @@ skipped, then each block of items whose largest weights do; only what is left is
 A hit is confirmed if the passage also repeats enough of the item's question and of its
 answer (its last sentence, or what follows its last question mark) word for word.
 
-Words are runs of letters, digits and non-ASCII characters, lower-cased.  Items of
-fewer than ``MIN_WORDS`` words, null ones included, cannot be told from common speech and
-match nothing.  Null text counts as empty.
+Words are runs of letters, digits and non-ASCII characters, lower-cased; in scripts written
+without spaces every character is a word.  Scores say little about an item of fewer than
+``MIN_WORDS`` words, so such an item is found wherever its exact word sequence stands.  Null
+text counts as empty, and items without words match nothing.
 """
 
 from __future__ import annotations
@@ -36,11 +37,19 @@ MIN_WORDS = 5
 BLOCK_ITEMS = 8
 #: Items per index; a larger benchmark is searched in several passes over the documents.
 INDEX_ITEMS = 2048
-_ANSWER = re.compile(r"(?s)^(.*\?|.*[.!?\n](?=\s*\S))(.*)$")
+_ANSWER = re.compile(r"(?s)^(.*[?？]|.*[.!?\n。！？](?=\s*\S))(.*)$")
+#: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+_WIDE_PUNCTUATION = re.compile("[\u3000-\u303f\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]+")
+
+
+def _spaced(text: str) -> str:
+    """Lower-cased, with spaces around every character that is a word of its own."""
+    return text.lower() if text.isascii() else _UNSPACED.sub(r" \g<0> ", _WIDE_PUNCTUATION.sub(" ", text.lower()))
 
 
 def _words(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    return word_hashes([p.lower() for p in parts], PUNCTUATION)
+    return word_hashes([_spaced(p) for p in parts], PUNCTUATION)
 
 
 def split_item(text: str) -> tuple[str, str]:
@@ -65,8 +74,12 @@ class Index:
     """An inverted index over (id, text) items."""
 
     def __init__(self, items: list[tuple[int, str | None]]):
-        items = [(i, t, np.unique(_words([t])[0], return_counts=True)) for i, t in items if t]
-        items = [x for x in items if x[2][1].sum() >= MIN_WORDS]
+        split = [(i, t, _words([t])[0]) for i, t in items if t]
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for i, _, w in split:
+            if 0 < len(w) < MIN_WORDS:
+                self.short.setdefault(len(w), {}).setdefault(int(ngrams(w, len(w))[0]), []).append(i)
+        items = [(i, t, np.unique(w, return_counts=True)) for i, t, w in split if len(w) >= MIN_WORDS]
         self.ids = [i for i, _, _ in items]
         self.parts = [tuple(map(_phrases, split_item(t))) for _, t, _ in items]
         self.span = max((int(n.sum()) for _, _, (_, n) in items), default=1)
@@ -110,10 +123,22 @@ class Index:
         start = first[owner] + (np.arange(len(owner)) - base[owner]) * self.span
         return keys // len(self.words), keys % len(self.words), np.stack([owner, start], axis=1)
 
+    def _search_short(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(text, item) of every short item whose word sequence stands within one text."""
+        for size, items in self.short.items():
+            grams = ngrams(words, size)
+            at = np.flatnonzero(np.isin(grams, np.array(list(items), dtype=np.uint64)))
+            text = np.searchsorted(first, at, "right") - 1
+            whole = at + size <= first[text + 1]
+            for k, gram in set(zip(text[whole].tolist(), grams[at[whole]].tolist())):
+                yield from ((k, item) for item in items[gram])
+
     def search(self, parts: list[str]) -> list[dict[int, tuple[float, float, float]]]:
         """For each text the confirmed items with their best (score, question overlap, answer overlap)."""
         found: list[dict] = [{} for _ in parts]
         words, first = _words(parts)
+        for text, item in self._search_short(words, first):
+            found[text][item] = (1.0, 1.0, 1.0)
         if not len(self.words) or not len(words):
             return found
         passage, word, places = self._passages(words, first)
