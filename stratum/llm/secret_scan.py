@@ -4,8 +4,10 @@ Three kinds are found by their spelling: assignments (``token = "..."``), access
 ids and long hexadecimal runs.  Two more are reported only after their structure is
 confirmed:
 
-* ``key``: base64 or hexadecimal text (a PEM block or a bare run) that decodes to a
-  private key, i.e. its type tags and all nested lengths fit the bytes exactly;
+* ``key``: base64 or hexadecimal text (a PEM block, or bare text on one or more lines) that
+  decodes to a private key, i.e. its type tags and all nested lengths fit the bytes exactly;
+  line breaks may be written out as in JSON, and a block may start with header lines; if
+  these call it encrypted, it must consist of whole cipher blocks;
 * ``signed``: a signed web token whose header decodes to JSON naming an algorithm
   and whose payload decodes to JSON.
 
@@ -34,7 +36,15 @@ _ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_PEM = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]++)-----END [A-Z0-9 ]*PRIVATE KEY-----")
+#: White space, or a line break or tab written out as an escape.
+_GAP = r"(?:\s|\\[nrt])"
+_PEM = re.compile(rf"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----((?:{_GAP}*+[A-Za-z][A-Za-z0-9-]*+:[^\n\\]*+)*+)"
+                  rf"((?:[A-Za-z0-9+/=]|{_GAP})++)-----END [A-Z0-9 ]*PRIVATE KEY-----")
+_PADDING = re.compile("={0,2}")
+_ESCAPED_GAP = re.compile(r"\\[nrt]")
+_NEXT_LINE = re.compile(rf"{_GAP}++([A-Za-z0-9+/_-]++)")
+#: A key over several lines has no more bytes than this; those of 16,384 bits have below 10,000.
+_MAX_KEY_BYTES = 1 << 16
 _RUN = re.compile(r"[A-Za-z0-9+/_-]{40,}+={0,2}")
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(ey[A-Za-z0-9_-]++)\.([A-Za-z0-9_-]++)\.[A-Za-z0-9_-]*")
 _MIN_ASSIGNED = 12
@@ -44,7 +54,7 @@ _INTEGER, _OCTETS, _OID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
 
 def _decode64(text: str) -> bytes:
     """Either base64 alphabet, padded or not; no bytes if it is neither."""
-    text = "".join(text.split()).rstrip("=").replace("-", "+").replace("_", "/")
+    text = "".join(_ESCAPED_GAP.sub("", text).split()).rstrip("=").replace("-", "+").replace("_", "/")
     try:
         return base64.b64decode(text + "=" * (-len(text) % 4), validate=True)
     except binascii.Error:
@@ -74,21 +84,25 @@ def _starts_with_oid(value: bytes) -> bool:
     return [tag for tag, _ in _elements(value)][:1] == [_OID]
 
 
-def _is_openssh_key(data: bytes) -> bool:
-    """Cipher, derivation, its options, a key count, then public and private parts, each with its length."""
+def _openssh_length(data: bytes) -> int:
+    """The bytes of a key whose fields fit the data, else 0.
+
+    The fields are cipher, derivation, its options, a key count, then public and private parts,
+    each but the count with its length.
+    """
     at = 15
     for field in ("cipher", "derivation", "options", "count", "public", "private"):
         length = int.from_bytes(data[at : at + 4], "big")
         at += 4 if field == "count" else 4 + length
         if at > len(data) or field in ("cipher", "private") and not length:
-            return False
-    return True
+            return 0
+    return at
 
 
 def is_private_key(data: bytes) -> bool:
     """Whether the bytes are one whole private key in a common binary encoding."""
     if data.startswith(b"openssh-key-v1\0"):
-        return _is_openssh_key(data)
+        return _openssh_length(data) > 0
     if not data or data[0] != _SEQUENCE:
         return False
     outer = _elements(data)
@@ -112,15 +126,46 @@ def _json_object(part: str) -> dict:
     return found if isinstance(found, dict) else {}
 
 
+def _key_over_lines(text: str, first: re.Match) -> int:
+    """Where a private key ends that starts with this run and fills it and further lines; 0 if none does."""
+    openssh, head = first[0].startswith("b3BlbnNzaC1rZXktdjEA"), _decode64(first[0][:8])
+    if not openssh and head[:1] != bytes([_SEQUENCE]):
+        return 0
+    width = head[1] & 0x7F if not openssh and head[1] & 0x80 else 0
+    length = _MAX_KEY_BYTES if openssh else 2 + width + (int.from_bytes(head[2 : 2 + width], "big") if width else head[1])
+    if length > _MAX_KEY_BYTES:
+        return 0
+    wanted = -(-length * 4 // 3)
+    lines, stops, size = [first[0].rstrip("=")], [first.end()], len(first[0])
+    while size < wanted and (line := _NEXT_LINE.match(text, stops[-1])):
+        lines.append(line[1])
+        stops.append(line.end())
+        size += len(line[1])
+    joined = "".join(lines)
+    if openssh:
+        wanted = -(-_openssh_length(_decode64(joined[: len(joined) - (len(joined) % 4 == 1)])) * 4 // 3)
+    elif not is_private_key(_decode64(joined[:wanted])[:length]):
+        return 0
+    for line, stop in zip(lines, stops):
+        wanted -= len(line)
+        if not wanted and stop > first.end():
+            return stop + len(_PADDING.match(text, stop)[0])
+    return 0
+
+
 def _encoded_keys(text: str) -> Iterator[tuple[int, int]]:
     stop = 0
     blocks = [m for m in _PEM.finditer(text)] if "PRIVATE KEY-----" in text else []
     for m in blocks:
-        if is_private_key(_decode64(m[1])):
+        data = _decode64(m[2])
+        if is_private_key(data) or "ENCRYPTED" in m[1] and len(data) >= 64 and len(data) % 8 == 0:
             yield m.span()
     inside = iter([m.span() for m in blocks] + [(len(text), len(text))])
     start, stop = next(inside)
+    done = 0
     for m in _RUN.finditer(text):
+        if m.start() < done:
+            continue
         while m.start() >= stop and start < len(text):
             start, stop = next(inside)
         if m.start() >= start:
@@ -134,6 +179,9 @@ def _encoded_keys(text: str) -> Iterator[tuple[int, int]]:
                 data = b""
         if is_private_key(data) or is_private_key(_decode64(run)):
             yield m.span()
+        elif end := _key_over_lines(text, m):
+            done = end
+            yield m.start(), end
 
 
 def find(text: str) -> list[tuple[str, int, int]]:
