@@ -15,8 +15,8 @@ bounds keep it sparse:
 4. What remains connects the documents into small clusters.  Within each, the overlaps
    are counted exactly in blocks of rows.
 
-Columns and clusters with many rows are dealt out as pairs of bounded row blocks, so none
-has to fit into one task.  A document without words links with nothing.  Null text counts
+Columns and clusters with many rows, and clusters of long texts, are dealt out as pairs of
+bounded row blocks, so none has to fit into one task.  A document without words links with nothing.  Null text counts
 as empty.
 """
 
@@ -42,6 +42,8 @@ GROUPS, GROUP_SIZE = 64, 24
 CELLS = 1 << 20
 #: Rows of one block of a large column or cluster.
 COLUMN_ROWS, CLUSTER_ROWS = 2048, 512
+#: A block of a cluster also holds about this many n-grams at most, so long texts form smaller blocks.
+CLUSTER_GRAMS = 1 << 20
 
 
 def need(sizes, percent: int):
@@ -127,7 +129,7 @@ def _matrix(documents: DataFrame, words: int, percent: int) -> DataFrame:
 def _row_blocks(rows: DataFrame, key: str, count: str, limit: int) -> DataFrame:
     """Deal the rows of each key out to pairs of its row blocks, so that any two rows of a key meet somewhere.
 
-    ``count`` holds the key's number of rows.  Adds ``pair``; a key of up to ``limit`` rows has one block.
+    ``count`` holds the key's number of rows, or more if they are large.  Adds ``pair``; up to ``limit`` there is one block.
     """
     blocks = F.ceil(F.col(count) / limit)
     own = F.pmod(F.xxhash64("id", F.lit(7)), blocks)
@@ -202,10 +204,13 @@ def _candidates(matrix: DataFrame, percent: int) -> DataFrame:
     return met.mapInArrow(connect, "a long, b long")
 
 
-def _similar(documents: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect all similar documents of each cluster, by exact overlaps."""
-    sizes = clusters.groupBy("component").agg(F.count("*").alias("n"))
-    members = clusters.join(sizes, "component")
+def _similar(documents: DataFrame, clusters: DataFrame, sizes: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar documents of each cluster, by exact overlaps.
+
+    ``sizes`` tells the set size of every document, which bounds the blocks of a cluster.
+    """
+    rows = F.greatest(F.count("*"), F.sum("size") * CLUSTER_ROWS / CLUSTER_GRAMS)
+    members = clusters.join(clusters.join(sizes, "id").groupBy("component").agg(rows.alias("n")), "component")
     # Most texts belong to no cluster: a table of bounded size keeps them out of the shuffle.
     cell = F.pmod(F.xxhash64("id"), F.lit(CELLS)).alias("cell")
     cells = F.broadcast(clusters.select(cell).distinct())
@@ -252,7 +257,7 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80, i
     copies = matrix.where("size > 0").select("content", "id").join(equal, "content").where("id <> a").select("a", F.col("id").alias("b"))
     distinct = matrix.where("size > 0").join(equal.select(F.col("a").alias("id")), "id", "left_semi")
     clusters = connected_components(_candidates(distinct, percent), "a", "b").checkpoint()
-    links = _similar(rows, clusters, words, percent).unionByName(copies)
+    links = _similar(rows, clusters, distinct.select("id", "size"), words, percent).unionByName(copies)
     found = connected_components(links, "a", "b")
     return matrix.select("id", "size").join(found, "id", "left").select(
         F.col("id").alias(id_column), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))

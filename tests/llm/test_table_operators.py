@@ -41,8 +41,8 @@ def sets_of(texts, words):
     return out
 
 
-@pytest.mark.parametrize("words, percent", [(4, 85), (5, 80)])
-def test_similar_documents_equal_brute_force(spark, monkeypatch, words, percent):
+@pytest.mark.parametrize("words, percent, rows, grams", [(4, 85, 4, 1 << 20), (5, 80, 512, 600)])
+def test_similar_documents_equal_brute_force(spark, monkeypatch, words, percent, rows, grams):
     rng = np.random.default_rng(5)
     vocabulary = [f"w{n}" for n in range(300)]
     common = " ".join(rng.choice(vocabulary, 60))
@@ -56,9 +56,10 @@ def test_similar_documents_equal_brute_force(spark, monkeypatch, words, percent)
             texts.append(" ".join(copy))
         texts.append(" ".join(rng.choice(vocabulary, 40)) + " " + common)
     texts.append(" ".join(rng.choice(vocabulary, 9000)))
-    # Small blocks make large columns and clusters meet as pairs of blocks.
+    # Small blocks, by rows or by n-grams, make large columns and clusters meet as pairs of blocks.
     monkeypatch.setattr(shingle_join, "COLUMN_ROWS", 4)
-    monkeypatch.setattr(shingle_join, "CLUSTER_ROWS", 4)
+    monkeypatch.setattr(shingle_join, "CLUSTER_ROWS", rows)
+    monkeypatch.setattr(shingle_join, "CLUSTER_GRAMS", grams)
     sets = sets_of(texts, words)
     edges = [(a, b) for a in range(len(sets)) for b in range(a) if sets[a] and sets[b]
              and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
