@@ -114,13 +114,16 @@ def test_daily_sales_count_old_files_late_lines_and_new_checkpoints(spark, scrat
     assert run("one") == want
     assert run("one") == want
     assert run("two") == want
-    # A batch that is stored twice, as after a stop before its commit, counts once.
-    spark.catalog.refreshTable(f"{table}_batches")
-    batches = spark.table(f"{table}_batches")
-    again = spark.createDataFrame(batches.collect(), batches.schema)
-    again.write.insertInto(f"{table}_batches")
-    land(lake, INVOICE_LINE, "2015", "05", "c.csv", [line(9, LastEditedWhen=at("2015-05-02"))])
-    assert run("two") == want | {"2015-05-02": (1, Decimal("6.00"))}
+    # A later version takes the place of the earlier one; an older one that comes afterwards changes nothing.
+    land(lake, INVOICE_LINE, "2015", "05", "c.csv", [line(1, LastEditedWhen=at("2015-05-02")), line(9_000_000, LastEditedWhen=at("2015-05-02"))])
+    want = {"2015-04-30": (1, Decimal("6.00")), "2015-01-01": (1, Decimal("6.00")), "2015-05-02": (2, Decimal("12.00"))}
+    assert run("two") == want
+    land(lake, INVOICE_LINE, "2015", "06", "d.csv", [line(1, LastEditedWhen=at("2015-04-01"))])
+    assert run("two") == want
+    # A later version that doesn't parse takes its line out.
+    land(lake, INVOICE_LINE, "2015", "06", "e.csv", [line(3, LastEditedWhen=at("2015-06-01"), UnitPrice="N/A")])
+    del want["2015-01-01"]
+    assert run("two") == want
 
 
 def test_a_month_append_stopped_before_its_record_is_not_repeated(spark, scratch, database):
