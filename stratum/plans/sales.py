@@ -10,6 +10,9 @@ Every report aggregates as early as its grain allows (per item and month,
 per customer and day, ...) before joining dimensions, so the shuffles after
 the fact carry a few rows per key instead of every line, and hot customers or
 items are reduced map-side.
+
+Reports with an argument ``sales`` start from that table, as :func:`sales_fact` stores it.
+Without it they pick and join the latest lines and invoices of the extracts themselves.
 """
 
 from __future__ import annotations
@@ -76,9 +79,9 @@ def fact(lines: DataFrame, invoices: DataFrame) -> DataFrame:
     )
 
 
-def _fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fact(read_extract(spark, source_dir, "sales_invoice_line"),
-                read_extract(spark, source_dir, "sales_invoice"))
+def _fact(spark: SparkSession, source_dir: str, stored: DataFrame | None = None) -> DataFrame:
+    return stored if stored is not None else fact(read_extract(spark, source_dir, "sales_invoice_line"),
+                                                  read_extract(spark, source_dir, "sales_invoice"))
 
 
 def sales_fact(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
@@ -125,18 +128,18 @@ def group_month_amounts(fact_df: DataFrame, bridge: DataFrame) -> DataFrame:
         money(F.sum("amount")).alias("amount"), F.sum("line_count").cast("bigint").alias("line_count"))
 
 
-def monthly_stock_group_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_stock_group_revenue(spark: SparkSession, source_dir: str, sales: DataFrame | None = None) -> DataFrame:
     """Sales amount and lines per stock group and invoice month, with the group's name."""
-    amounts = group_month_amounts(_fact(spark, source_dir),
+    amounts = group_month_amounts(_fact(spark, source_dir, sales),
                                   read_extract(spark, source_dir, "warehouse_stock_item_stock_group"))
     names = small_side(group_names(read_extract(spark, source_dir, "warehouse_stock_group")))
     return amounts.join(names, "stock_group_id", "left").select(
         "stock_group_id", "stock_group_name", "year", "month", "amount", "line_count")
 
 
-def stock_group_month_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+def stock_group_month_growth(spark: SparkSession, source_dir: str, sales: DataFrame | None = None) -> DataFrame:
     """Each group's monthly amount next to the amount of the calendar month before."""
-    amounts = group_month_amounts(_fact(spark, source_dir),
+    amounts = group_month_amounts(_fact(spark, source_dir, sales),
                                   read_extract(spark, source_dir, "warehouse_stock_item_stock_group"))
     idx = F.col("year") * 12 + F.col("month") - 1
     current = amounts.withColumn("_m", idx)
@@ -192,7 +195,7 @@ def _valid(at, start, end) -> F.Column:
     return (F.col(start) <= at) & (F.col(end).isNull() | (at < F.col(end)))
 
 
-def category_yearly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+def category_yearly_revenue(spark: SparkSession, source_dir: str, sales: DataFrame | None = None) -> DataFrame:
     """Sales amount per customer category and year, by the category valid at the invoice date.
 
     The customer's version valid at the invoice date gives the category (the
@@ -200,7 +203,7 @@ def category_yearly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     that date gives its name.  When a category is renamed within a year, the
     name valid at the year's last sale is reported.
     """
-    per_day = _fact(spark, source_dir).groupBy("customer_id", "invoice_date").agg(
+    per_day = _fact(spark, source_dir, sales).groupBy("customer_id", "invoice_date").agg(
         F.sum("amount").alias("amount"))
     versions = customer_versions(read_extract(spark, source_dir, "sales_customer"))
     at = F.col("invoice_date").cast("timestamp_ntz")
@@ -228,9 +231,9 @@ def category_yearly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
         F.max_by("category_name", "cat_from").alias("category_name")).select("customer_category_id", "category_name", "year", "amount", "customer_count")
 
 
-def top_items_per_year(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:
+def top_items_per_year(spark: SparkSession, source_dir: str, top: int = 10, sales: DataFrame | None = None) -> DataFrame:
     """The ``top`` stock items by sales amount in each invoice year (ties: smaller id first)."""
-    per_item = _ym(_fact(spark, source_dir)).groupBy("year", "stock_item_id").agg(
+    per_item = _ym(_fact(spark, source_dir, sales)).groupBy("year", "stock_item_id").agg(
         money(F.sum("amount")).alias("amount"), F.sum("quantity").cast("bigint").alias("quantity"))
     w = Window.partitionBy("year").orderBy(F.col("amount").desc(), F.col("stock_item_id").asc())
     ranked = per_item.withColumn("rank", F.row_number().over(w))
@@ -258,9 +261,9 @@ def credit_note_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.withColumn("rate", F.col("credit_note_count") / F.col("invoice_count"))
 
 
-def bill_to_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+def bill_to_revenue(spark: SparkSession, source_dir: str, sales: DataFrame | None = None) -> DataFrame:
     """Sales amount per paying (bill-to) customer and year, as stated on the invoice."""
-    per_invoice = _ym(_fact(spark, source_dir)).groupBy(
+    per_invoice = _ym(_fact(spark, source_dir, sales)).groupBy(
         "invoice_id", "bill_to_customer_id", "customer_id", "year").agg(F.sum("amount").alias("amount"))
     return per_invoice.groupBy("bill_to_customer_id", "year").agg(
         money(F.sum("amount")).alias("amount"),
@@ -269,18 +272,18 @@ def bill_to_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def salesperson_monthly_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+def salesperson_monthly_rank(spark: SparkSession, source_dir: str, sales: DataFrame | None = None) -> DataFrame:
     """Salespeople ranked by sales amount within each invoice month (ties share a rank)."""
-    per_person = _ym(_fact(spark, source_dir)).groupBy("salesperson_id", "year", "month").agg(
+    per_person = _ym(_fact(spark, source_dir, sales)).groupBy("salesperson_id", "year", "month").agg(
         money(F.sum("amount")).alias("amount"))
     w = Window.partitionBy("year", "month").orderBy(F.col("amount").desc())
     return per_person.withColumn("rank", F.rank().over(w)).select(
         "salesperson_id", "year", "month", "amount", "rank")
 
 
-def customer_running_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_running_revenue(spark: SparkSession, source_dir: str, sales: DataFrame | None = None) -> DataFrame:
     """Per customer and invoice day: the day's amount and the running total up to it."""
-    per_day = _fact(spark, source_dir).groupBy("customer_id", "invoice_date").agg(
+    per_day = _fact(spark, source_dir, sales).groupBy("customer_id", "invoice_date").agg(
         money(F.sum("amount")).alias("day_amount"))
     w = (Window.partitionBy("customer_id").orderBy("invoice_date")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -322,14 +325,14 @@ def delivery_confirmation_lag(spark: SparkSession, source_dir: str) -> DataFrame
 LEVELS = {0: 0, 1: 1, 3: 2, 7: 3}
 
 
-def sales_rollup_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_rollup_cube(spark: SparkSession, source_dir: str, sales: DataFrame | None = None) -> DataFrame:
     """Sales amount over year, month and current customer category with subtotals.
 
     level 0 is (year, month, category), 1 the month total, 2 the year total
     and 3 the grand total; rolled-up columns are null.  Sales of customers without a
     customer row count with a null category.
     """
-    per_customer = _ym(_fact(spark, source_dir)).groupBy("customer_id", "year", "month").agg(
+    per_customer = _ym(_fact(spark, source_dir, sales)).groupBy("customer_id", "year", "month").agg(
         F.sum("amount").alias("amount"))
     cats = current_categories(read_extract(spark, source_dir, "sales_customer"))
     joined = per_customer.join(cats, "customer_id", "left")
