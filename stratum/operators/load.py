@@ -13,7 +13,7 @@ never the append alone (that would leave three copies).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.operators.sinks import append_table, replace_table
@@ -31,11 +31,15 @@ def run_load(
     database: str = DEFAULT_DATABASE,
     append: bool = True,
     globs: tuple[str, ...] | None = None,
+    counted: Observation | None = None,
 ) -> DataFrame:
-    """Load one landing entity into ``<database>.raw_<entity>`` and return that table."""
+    """Load one landing entity into ``<database>.raw_<entity>`` and return that table.
+
+    ``counted`` observes ``source_rows``, the number of landing rows, while the replace reads them.
+    """
     external = register_external(spark, spec, lake, globs)
     raw = f"{database}.{spec.raw_table}"
-    replace_table(external, raw)
+    replace_table(external.observe(counted, F.count(F.lit(1)).alias("source_rows")) if counted else external, raw)
     if append:
         append_table(spark.table(spec.external_table), raw)
     return spark.table(raw)
@@ -63,19 +67,22 @@ def run_all_loads(
 
     Each load is independent: one failing does not stop the others.  Its ``status`` is
     then ``failed`` instead of ``completed`` and ``error`` gives the reason.
-    ``source_rows`` counts the well-formed rows of the selected landing folders,
+    ``source_rows`` counts the well-formed rows of the selected landing folders (only a
+    failed load scans them once more for that),
     ``stored_rows`` the raw table after the run (null if there is none).
     """
     rows = []
     for spec in LOADS.values():
+        counted = Observation()
         try:
-            run_load(spark, spec, lake, database)
+            run_load(spark, spec, lake, database, counted=counted)
             error = None
         except Exception as exc:  # one load's failure is reported, the rest still run
             error = f"{type(exc).__name__}: {str(exc).splitlines()[0] if str(exc) else ''}"
         stored = f"{database}.{spec.raw_table}"
         stored_rows = spark.table(stored).count() if spark.catalog.tableExists(stored) else None
-        rows.append((spec.raw_table, "failed" if error else "completed", sound_rows(spark, spec, lake), stored_rows, error))
+        source_rows = sound_rows(spark, spec, lake) if error else counted.get["source_rows"]
+        rows.append((spec.raw_table, "failed" if error else "completed", source_rows, stored_rows, error))
     return spark.createDataFrame(
         rows, "raw_table string, status string, source_rows bigint, stored_rows bigint, error string"
     )

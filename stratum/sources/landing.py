@@ -20,8 +20,9 @@ An empty field reads as null, and so does a quoted empty field; the text
 from __future__ import annotations
 
 import re
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +39,9 @@ CSV_READ_OPTIONS = {
     "enforceSchema": "true",
     "encoding": "UTF-8",
 }
+_LINE_END = re.compile(rb"[\r\n]")
+#: Bytes read at a time in search of a file's first line.
+_CHUNK = 4096
 
 
 def entity_root(spec: TableSpec, lake: str) -> str:
@@ -140,25 +144,31 @@ def landing_folders(spark: SparkSession, spec: TableSpec, lake: str,
     return sorted(found)
 
 
+def first_line(uri: str) -> str | None:
+    """The first line of a file, none if it is empty; little more than that line is read."""
+    place = urlsplit(uri)
+    scheme = {"s3a": "s3", "s3n": "s3"}.get(place.scheme, place.scheme)
+    storage, root = FileSystem.from_uri(f"{scheme}://{place.netloc}/")
+    line = b""
+    with storage.open_input_stream(f"{root.rstrip('/')}/{unquote(place.path).lstrip('/')}") as stream:
+        while not _LINE_END.search(line) and (more := stream.read(_CHUNK)):
+            line += more
+    return _LINE_END.split(line, 1)[0].decode("utf-8", "replace") if line else None
+
+
 def file_headers(spark: SparkSession, spec: TableSpec, lake: str,
                  globs: tuple[str, ...] | None = None) -> DataFrame:
-    """The first line of every landing file of the selected folders.
+    """The first line of every landing file of the selected folders; empty files have none.
 
-    Lines are read as text with their file and split offset.  A file's first
-    line is the earliest line read from the split that starts at offset 0, so
-    each task finds the headers of its own files and only one line per file
-    is shuffled.
+    Spark lists the files without reading them.  Its text reader can't stop after a line,
+    so the tasks open the files themselves, through pyarrow's file systems.
     """
-    root = entity_root(spec, lake)
-    text = spark.read.option("basePath", root).text(source_paths(spec, lake, globs or ("year=*/month=*",)))
-    lines = text.select(
-        "value", "year", "month",
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("line_order"),
-    ).where(F.col("block_start") == 0)
-    return lines.groupBy("file_path", "year", "month").agg(
-        F.min_by("value", "line_order").alias("header"))
+    files = spark.read.format("binaryFile").option("basePath", entity_root(spec, lake)).load(
+        source_paths(spec, lake, globs or ("year=*/month=*",)))
+    # Not deterministic, or the filter would open every file once more.
+    header = F.udf(first_line, "string", useArrow=False).asNondeterministic()
+    found = files.select(F.col("_metadata.file_path").alias("file_path"), "year", "month")
+    return found.withColumn("header", header("file_path")).where("header IS NOT NULL")
 
 
 def header_check(spark: SparkSession, spec: TableSpec, lake: str,

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+from urllib.parse import unquote
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from stratum.operators.load import halve_copies, run_load
 from stratum.operators.sinks import append_table, ensure_database, replace_table
 from stratum.session import unique_name
-from stratum.sources.landing import header_check, read_source, register_external
+from stratum.sources.landing import file_headers, header_check, read_source, register_external
 from stratum.spec import STOCK_GROUP, TableSpec
 
 SPEC = TableSpec("widget", "area.widgets", ("WidgetID", "Name", "Note"))
@@ -118,6 +120,21 @@ def test_header_check_flags_wrong_names(spark, scratch):
     assert rows["c.csv"]["matches"] and rows["c.csv"]["first_mismatch"] is None
 
 
+def test_headers_are_read_from_odd_files(spark, scratch):
+    lake, long = os.path.join(scratch, "odd lake"), "x" * 10_000
+    for name, text in {"empty.csv": "", "a b%20.csv": "WidgetID,Name\r\n1,é\r\n", "no end.csv": "é,b", "long.csv": f"{long}\n{long}", "blank.csv": "\n1,2\n"}.items():
+        _write(lake, "2013", "01", name, text)
+    found = {os.path.basename(unquote(r["file_path"])): r["header"] for r in file_headers(spark, SPEC, lake).collect()}
+    assert found == {"a b%20.csv": "WidgetID,Name", "no end.csv": "é,b", "long.csv": long, "blank.csv": ""}
+
+
+def test_a_load_counts_its_source_while_it_replaces(spark, scratch):
+    db = ensure_database(spark, unique_name("t"), os.path.join(scratch, "db"))
+    counted = Observation()
+    assert run_load(spark, SPEC.with_globs("year=2013/month=*"), _lake(scratch), db, counted=counted).count() == 12
+    assert counted.get == {"source_rows": 6}
+
+
 def test_spec_columns_are_declared_strings():
     assert STOCK_GROUP.all_columns == ("StockGroupID", "StockGroupName", "LastEditedBy", "year", "month")
     assert {f.dataType.simpleString() for f in STOCK_GROUP.schema().fields} == {"string"}
