@@ -16,12 +16,13 @@ bounds keep it sparse:
    are counted exactly in blocks of rows.
 
 Columns and clusters with many rows, and clusters of long texts, are dealt out as pairs of
-bounded row blocks, so none has to fit into one task.  A document without words links with nothing.  Null text counts
-as empty.
+bounded row blocks, so none has to fit into one task.  A document without words links with
+nothing.  Null text counts as empty.
 """
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -242,6 +243,12 @@ def _similar(documents: DataFrame, clusters: DataFrame, sizes: DataFrame, words:
     return held.mapInArrow(compare, "a long, b long")
 
 
+def _free_shuffles(spark: SparkSession) -> None:
+    """Let go of finished steps: Spark deletes their shuffle files once the driver has collected its garbage."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id",
                       text_column: str = "text") -> DataFrame:
     """One row per document: id, ``n_shingles`` (the size of its set) and ``component_id``.
@@ -257,6 +264,7 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80, i
     copies = matrix.where("size > 0").select("content", "id").join(equal, "content").where("id <> a").select("a", F.col("id").alias("b"))
     distinct = matrix.where("size > 0").join(equal.select(F.col("a").alias("id")), "id", "left_semi")
     clusters = connected_components(_candidates(distinct, percent), "a", "b").checkpoint()
+    _free_shuffles(documents.sparkSession)
     links = _similar(rows, clusters, distinct.select("id", "size"), words, percent).unionByName(copies)
     found = connected_components(links, "a", "b")
     return matrix.select("id", "size").join(found, "id", "left").select(
