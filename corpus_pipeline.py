@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm import decontamination, language_id, piece_encoding, secret_scan, shingle_join
+from stratum.operators.joins import small_side
 from stratum.session import fresh_dir
 
 
@@ -22,8 +23,9 @@ def recognised_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near-duplicates."""
     found = shingle_join.similar_documents(docs)
-    copies = found.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    copies = found.where("doc_id <> component_id").select("doc_id").checkpoint()
+    # Sent to every task as long as they are few enough, the ids spare the texts a shuffle.
+    return docs.join(small_side(copies), "doc_id", "left_anti").select(docs.columns)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

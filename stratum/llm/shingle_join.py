@@ -24,25 +24,29 @@ from __future__ import annotations
 
 import gc
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm.batches import slices, texts
 from stratum.operators.components import connected_components
+from stratum.operators.joins import small_side
 from stratum.llm.shingles import shingle_sets
 from stratum.session import shared_dir
 
 #: Column groups whose counts bound a pair's difference, one byte each: the least number, and the n-grams
 #: for each.  Larger sets get twice the groups, and so on, as random differences grow slower than the sets.
-GROUPS, GROUP_SIZE = 64, 24
+GROUPS, GROUP_SIZE = 64, 8
 #: Cells of the table of approximate column frequencies.
 CELLS = 1 << 20
 #: Rows of one block of a large column or cluster.
 COLUMN_ROWS, CLUSTER_ROWS = 2048, 512
+#: Columns are compared in so many rounds, each of which frees its shuffle files before the next.
+ROUNDS = 4
 #: A block of a cluster also holds about this many n-grams at most, so long texts form smaller blocks.
 CLUSTER_GRAMS = 1 << 20
 
@@ -72,17 +76,25 @@ class _Bounds:
             own = np.flatnonzero(self._width == width)
             self._place[own] = np.arange(len(own))
             packed = b"".join(counts[k] for k in own)
-            self._rows[width] = np.frombuffer(packed, np.uint8).reshape(-1, width).astype(np.int32)
+            self._rows[width, width] = np.frombuffer(packed, np.uint8).reshape(-1, width).astype(np.int32)
+        self._widths = [width for width, _ in self._rows]
+
+    def _merged(self, width: int, common: int) -> np.ndarray:
+        """The rows of ``width`` groups with these merged into ``common`` ones."""
+        if (width, common) not in self._rows:
+            self._rows[width, common] = self._rows[width, width].reshape(-1, width // common, common).sum(axis=1, dtype=np.int32)
+        return self._rows[width, common]
 
     def apart(self, k: int, others: np.ndarray) -> np.ndarray:
         out = np.zeros(len(others), dtype=np.int64)
-        mine = self._rows[self._width[k]][self._place[k]]
-        for width, rows in self._rows.items():
+        own = int(self._width[k])
+        for width in self._widths:
             which = self._width[others] == width
             if which.any():
-                common = min(width, len(mine))
-                theirs = rows[self._place[others[which]]].reshape(-1, width // common, common).sum(axis=1)
-                out[which] = np.abs(theirs - mine.reshape(-1, common).sum(axis=0)).sum(axis=1)
+                common = min(width, own)
+                theirs = self._merged(width, common)[self._place[others[which]]]
+                theirs -= self._merged(own, common)[self._place[k]]
+                out[which] = np.abs(theirs, out=theirs).sum(axis=1, dtype=np.int32)
         return out
 
 
@@ -177,7 +189,16 @@ def _spanning(size: int, linked) -> list[tuple[int, int]]:
 
 def _candidates(matrix: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all pairs that share one of their first columns and may be similar."""
-    cells = matrix.select("id", F.explode("columns").alias("column"))
+    found = []
+    for k in range(ROUNDS):
+        found.append(_met_in(matrix, percent, F.pmod("column", F.lit(ROUNDS)) == k).checkpoint())
+        _free_shuffles(matrix.sparkSession)
+    return reduce(DataFrame.unionByName, found)
+
+
+def _met_in(matrix: DataFrame, percent: int, chosen: Column) -> DataFrame:
+    """The links of :func:`_candidates` that the ``chosen`` columns give."""
+    cells = matrix.select("id", F.explode("columns").alias("column")).where(chosen)
     shared = cells.groupBy("column").agg(F.count("*").alias("n")).where("n > 1")
     cells = _row_blocks(cells.join(shared, "column"), "column", "n", COLUMN_ROWS)
     met = cells.join(matrix.select("id", "size", "groups"), "id")
@@ -261,12 +282,13 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80, i
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     matrix = _matrix(rows, words, percent).checkpoint()
     equal = matrix.where("size > 0").groupBy("content").agg(F.min("id").alias("a"))
-    copies = matrix.where("size > 0").select("content", "id").join(equal, "content").where("id <> a").select("a", F.col("id").alias("b"))
-    distinct = matrix.where("size > 0").join(equal.select(F.col("a").alias("id")), "id", "left_semi")
+    copies = matrix.where("size > 0").select("content", "id").join(equal, "content").where("id <> a").checkpoint()
+    distinct = matrix.where("size > 0").join(small_side(copies.select("content", "id")), ["content", "id"], "left_anti")
+    copies = copies.select("a", F.col("id").alias("b"))
     clusters = connected_components(_candidates(distinct, percent), "a", "b").checkpoint()
     _free_shuffles(documents.sparkSession)
-    links = _similar(rows, clusters, distinct.select("id", "size"), words, percent).unionByName(copies)
-    found = connected_components(links, "a", "b")
+    found = connected_components(_similar(rows, clusters, distinct.select("id", "size"), words, percent).unionByName(copies), "a", "b")
+    _free_shuffles(documents.sparkSession)
     return matrix.select("id", "size").join(found, "id", "left").select(
         F.col("id").alias(id_column), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
+from stratum.llm import shingle_join
 
 SCHEMA = "doc_id long, text string, lang string, n_chars int, id int, spans string, component_id long"
 LONG = " ".join(f"word{n}" for n in range(40))
@@ -33,3 +35,24 @@ def test_stages_keep_clean_documents_and_all_columns(spark, scratch, docs, stage
     if stage is corpus_pipeline.masked_secrets:
         assert {(r.text, r.n_chars) for r in rows if r.doc_id == 6} == {("[secret] x", 10)}
     assert stage(spark, docs.limit(0), scratch).count() == 0
+
+
+def test_texts_stay_where_they_are_when_copies_are_dropped(spark):
+    """Made-up texts, two of them equal: only ids may be dealt out anew to drop one."""
+    docs = spark.createDataFrame([(n, f"a made up text of number {n % 3} and some more words") for n in range(4)], "doc_id long, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = corpus_pipeline.without_near_duplicates(spark, docs, "")
+        assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2]
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_unrelated_long_texts_are_told_apart_by_their_group_counts():
+    rng = np.random.default_rng(3)
+    sets = [rng.integers(0, 2**63, 1536, dtype=np.uint64) for _ in range(60)]
+    bounds = shingle_join._Bounds([shingle_join._group_counts(s).tobytes() for s in sets])
+    apart = np.concatenate([bounds.apart(k, np.arange(k)) for k in range(1, 60)])
+    assert (180 * apart > 20 * 2 * 1536).all()
