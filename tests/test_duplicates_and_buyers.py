@@ -41,6 +41,13 @@ def test_groups_follow_chains_and_current_names(spark):
     assert duplicates.merge_targets(frame.limit(0)).count() == 0
 
 
+def test_name_pieces_are_not_sent_to_every_task(spark):
+    people = spark.createDataFrame([(1, "1", "tailspin toys"), (2, "1", "tailspn toys")], "id long, place string, name string")
+    found = duplicates.matching_names(people)
+    assert [tuple(r) for r in found.collect()] == [(1, 2)]
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
 def test_estimated_buyers_are_close(spark, request, folder):
     path = request.getfixturevalue(folder)
