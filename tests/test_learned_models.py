@@ -39,6 +39,15 @@ def test_recommendations_are_new_and_found_without_scoring_all_items(tastes):
     assert recommendations.recommend(purchases.limit(0)).count() == 0
 
 
+def test_only_the_best_items_of_a_block_leave_it(tastes, monkeypatch):
+    whole = {(r.customer_id, r.rank): r.stock_item_id for r in recommendations.recommend(tastes[0]).collect()}
+    for name, size in (("BLOCK_USERS", 100), ("BLOCK_ITEMS", 50), ("HELD_USERS", 30)):
+        monkeypatch.setattr(recommendations, name, size)
+    parts = recommendations.recommend(tastes[0])
+    assert {(r.customer_id, r.rank): r.stock_item_id for r in parts.collect()} == whole
+    assert "LeftAnti" not in parts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_numbers_are_dense(spark):
     found = recommendations.numbered(spark.range(0, 10**15, 10**13).repartition(7), "id", "n").collect()
     assert sorted(r.n for r in found) == list(range(100)) and len({r.id for r in found}) == 100
