@@ -28,6 +28,8 @@ DIMENSIONS = 1 << 13
 #: Labelled texts used for fitting, over all languages together; each language gets an equal share.
 SAMPLE_TEXTS = 2000
 CENTROIDS = 4
+#: Rows of the sample turned into vectors at a time, as that takes several times their memory.
+FIT_ROWS = 128
 #: A text is rejected below this share of the cosine that nearly all labelled texts of its language and length reach.
 REJECT_SHARE = 0.35
 LOW_QUANTILE = 0.01
@@ -136,7 +138,10 @@ def build_model(labels: list[str], counts: np.ndarray) -> Model:
     """A model from the n-gram counts of labelled texts."""
     weights = (np.log((1 + len(labels)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
     model = Model([], np.zeros((0, DIMENSIONS), np.float32), np.zeros((0, BANDS)), weights)
-    vectors, bands, labels = model.vectors(counts), length_bands(counts), np.array(labels, dtype=object)
+    bands, labels = length_bands(counts), np.array(labels, dtype=object)
+    vectors = np.empty(counts.shape, np.float32)
+    for k in range(0, len(counts), FIT_ROWS):
+        vectors[k : k + FIT_ROWS] = model.vectors(counts[k : k + FIT_ROWS])
     names, centroids, limits = [], [], []
     for name in sorted(set(labels)):
         own = vectors[labels == name]
@@ -174,11 +179,12 @@ def fit(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text
                 [part["label"], pa.array(found, pa.list_(pa.int32())),
                  pa.array([row[at] for row, at in zip(counts, found)], pa.list_(pa.int32()))], ["label", "at", "n"])
 
-    sample = rows.where(picked).mapInArrow(count, "label string, at array<int>, n array<int>").collect()
-    counts = np.zeros((len(sample), DIMENSIONS), dtype=np.int32)
-    for row, (_, at, n) in zip(counts, sample):
-        row[at] = n
-    return build_model([label for label, _, _ in sample], counts)
+    sample = rows.where(picked).mapInArrow(count, "label string, at array<int>, n array<int>").toArrow()
+    most = max((int(n.values.to_numpy().max(initial=0)) for n in sample["n"]), default=0)
+    counts = np.zeros((len(sample), DIMENSIONS), dtype=np.min_scalar_type(most))
+    for row, at, n in zip(counts, sample["at"], sample["n"]):
+        row[at.values.to_numpy()] = n.values.to_numpy()
+    return build_model(sample["label"].to_pylist(), counts)
 
 
 def predict(documents: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

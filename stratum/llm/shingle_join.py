@@ -46,7 +46,7 @@ CELLS = 1 << 20
 #: Rows of one block of a large column or cluster.
 COLUMN_ROWS, CLUSTER_ROWS = 2048, 512
 #: Columns are compared in so many rounds, each of which frees its shuffle files before the next.
-ROUNDS = 4
+ROUNDS = 3
 #: A block of a cluster also holds about this many n-grams at most, so long texts form smaller blocks.
 CLUSTER_GRAMS = 1 << 20
 
@@ -187,6 +187,19 @@ def _spanning(size: int, linked) -> list[tuple[int, int]]:
     return out
 
 
+def _distinct_columns(cells: DataFrame) -> DataFrame:
+    """(column, n): the columns with more than one row, and one only of those that hold the same rows.
+
+    Similar documents share most of their columns, which would all give the same comparisons.
+    Sets of rows are told apart by their size, their ends and sums of hashes.
+    """
+    mark = F.xxhash64("id")
+    rows = {"n": F.count("*"), "first": F.min("id"), "last": F.max("id"),
+            "high": F.sum(F.shiftrightunsigned(mark, 32)), "low": F.sum(mark.bitwiseAND(F.lit(0xFFFFFFFF)))}
+    shared = cells.groupBy("column").agg(*[c.alias(name) for name, c in rows.items()]).where("n > 1")
+    return shared.groupBy(*rows).agg(F.min("column").alias("column")).select("column", "n")
+
+
 def _candidates(matrix: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all pairs that share one of their first columns and may be similar."""
     found = []
@@ -198,9 +211,9 @@ def _candidates(matrix: DataFrame, percent: int) -> DataFrame:
 
 def _met_in(matrix: DataFrame, percent: int, chosen: Column) -> DataFrame:
     """The links of :func:`_candidates` that the ``chosen`` columns give."""
-    cells = matrix.select("id", F.explode("columns").alias("column")).where(chosen)
-    shared = cells.groupBy("column").agg(F.count("*").alias("n")).where("n > 1")
-    cells = _row_blocks(cells.join(shared, "column"), "column", "n", COLUMN_ROWS)
+    # Both uses of the cells read one shuffle, as long as neither needs a filter of its own.
+    cells = matrix.where("id IS NOT NULL").select("id", F.explode("columns").alias("column")).where(chosen).repartition("column")
+    cells = _row_blocks(cells.join(_distinct_columns(cells), "column"), "column", "n", COLUMN_ROWS)
     met = cells.join(matrix.select("id", "size", "groups"), "id")
     met = met.repartition("column", "pair").sortWithinPartitions("column", "pair", "id")
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
 import corpus_pipeline
-from stratum.llm import shingle_join
+from stratum.llm import language_id, shingle_join
 
 SCHEMA = "doc_id long, text string, lang string, n_chars int, id int, spans string, component_id long"
 LONG = " ".join(f"word{n}" for n in range(40))
@@ -56,3 +58,20 @@ def test_unrelated_long_texts_are_told_apart_by_their_group_counts():
     bounds = shingle_join._Bounds([shingle_join._group_counts(s).tobytes() for s in sets])
     apart = np.concatenate([bounds.apart(k, np.arange(k)) for k in range(1, 60)])
     assert (180 * apart > 20 * 2 * 1536).all()
+
+
+def test_rows_that_share_many_columns_meet_in_one(spark):
+    cells = [(i, column) for column in range(40) for i in (1, 2, 3)] + [(1, 50), (4, 50), (5, 60)]
+    found = shingle_join._distinct_columns(spark.createDataFrame(cells, "id long, column long"))
+    assert sorted(map(tuple, found.collect())) == [(0, 3), (50, 2)]
+
+
+def test_learning_languages_takes_little_more_memory_than_the_vectors():
+    counts = np.random.default_rng(5).integers(0, 3, (1024, language_id.DIMENSIONS), dtype=np.uint8)
+    tracemalloc.start()
+    try:
+        language_id.build_model([f"l{n % 8}" for n in range(len(counts))], counts)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 2 * counts.size * np.dtype(np.float32).itemsize
