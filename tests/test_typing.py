@@ -74,3 +74,11 @@ def test_duckdb_form_agrees(spark):
             if isinstance(got, bytearray):
                 got = bytes(got)
             assert got == want, (t, v, got, want)
+
+
+def test_each_value_is_parsed_once(spark):
+    rows = spark.range(3).select(F.col("id").cast("string").alias("a"), F.lit("2015-01-01").alias("b"), F.col("id").cast("string").alias("c"))
+    types = {"a": "bigint", "b": "string", "c": "decimal(18,2)"}
+    for result in (typed(rows, types), quarantine(rows, types)):
+        assert result._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 2
+    assert typed(rows, types).count() == 3
