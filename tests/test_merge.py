@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
-from stratum.operators.merge import merge_invoice_folders
+from pyspark.sql import functions as F
+
+from stratum.operators.merge import merge_invoice_folders, newest
 from stratum.operators.sinks import ensure_database
 from stratum.session import unique_name
 
@@ -17,3 +19,15 @@ def test_late_older_versions_do_not_replace_newer_ones(spark, scratch):
     for _ in range(2):
         found = merge_invoice_folders(spark, invoices, f"{database}.invoice").collect()
         assert sorted(map(tuple, found)) == [rows[2], rows[1]]
+
+
+def test_small_batches_leave_other_stored_rows_where_they_are(spark):
+    rows = lambda *found: spark.createDataFrame(found, "id string, edited string, name string")
+    stored = rows(("1", "b", "x"), ("2", "b", "x"), ("3", "b", "x"), (None, "b", "x"))
+    batch = rows(("2", "c", "new"), ("3", "a", "old"), (None, "c", "new"), ("4", "a", "y"), ("4", "b", "z"))
+    want = {("1", "b", "x"), ("2", "c", "new"), ("3", "b", "x"), (None, "c", "new"), ("4", "b", "z")}
+    for most in (10, 2):
+        found = newest(stored, batch, ["id"], [F.col("edited")], most)
+        assert len(kept := found.collect()) == 5 and set(map(tuple, kept)) == want
+    plan = newest(stored, batch, ["id"], [F.col("edited")])._jdf.queryExecution().sparkPlan().toString()
+    assert "LeftAnti, BuildRight" in plan and "BroadcastHashJoin" in plan
