@@ -43,6 +43,8 @@ DAMPING = 0.85
 TOLERANCE = 0.01
 #: The scores are stored, and looked at, after this many rounds.
 ROUNDS_PER_JOB = 4
+#: Scores and links that one task passes on in a round; few hosts need few tasks, and few files between them.
+ROWS_PER_TASK = 250_000
 #: A host is blocked once more than this share of its pages is, or of the walks from it end at blocked hosts.
 LIMIT = 0.5
 #: Two-part endings under which anyone can register a domain.
@@ -121,13 +123,15 @@ def spread(seeds: DataFrame, passed: DataFrame, tolerance: float = TOLERANCE, da
     ones can add, as every round passes on at most ``damping`` of what the last one moved.
     """
     passed, seeds = passed.checkpoint(), seeds.checkpoint()
+    tasks = 1 + (passed.count() + seeds.count()) // ROWS_PER_TASK
+    passed, seeds = passed.coalesce(tasks), seeds.coalesce(tasks)
     scores, left = seeds, damping ** ROUNDS_PER_JOB
     while True:
         before = scores.withColumnRenamed("score", "before")
         for _ in range(ROUNDS_PER_JOB):
             flow = scores.withColumnRenamed("host", "source").join(passed, ["kind", "source"]).select(
                 "kind", F.col("target").alias("host"), (damping * F.col("score") * F.col("share")).alias("score"))
-            scores = seeds.unionByName(flow).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+            scores = seeds.unionByName(flow).groupBy("kind", "host").agg(F.sum("score").alias("score")).coalesce(tasks)
         scores = scores.checkpoint()
         added = scores.join(before, ["kind", "host"], "left").agg(F.max(F.col("score") - F.coalesce("before", F.lit(0.0)))).first()[0]
         if (added or 0.0) * left / (1 - left) < tolerance:

@@ -184,6 +184,20 @@ def test_scores_equal_a_plain_pagerank(spark):
     assert all(abs(found.get(k, 0.0) - want[k]) < url_filter.TOLERANCE for k in range(12))
 
 
+def test_few_hosts_are_scored_in_few_tasks(spark):
+    shared_dir(spark)
+    key, ring = "spark.sql.adaptive.coalescePartitions.enabled", [("trust", str(k), str((k + 1) % 9), 1.0) for k in range(9)]
+    passed = spark.createDataFrame(ring, "kind string, source string, target string, share double").repartition(16)
+    seeds = spark.createDataFrame([("trust", "0", 1.0)], "kind string, host string, score double")
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        scores = url_filter.spread(seeds, passed)
+        assert scores.count() == 9 and scores.rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_distrust_does_not_thin_out_in_a_farm(spark):
     to = lambda *hosts: " ".join(f'<a href="https://{h}/x">' for h in hosts)
     farm = [f"farm{n}.org" for n in range(40)]
