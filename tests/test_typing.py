@@ -8,7 +8,7 @@ from decimal import Decimal
 import duckdb
 from pyspark.sql import functions as F
 
-from stratum.functions.typing import duck_parse, parse, quarantine, typed
+from stratum.functions.typing import duck_parse, failing, parse, parsed_rows, quarantine, sound, typed
 
 
 def _one(spark, text, type_name):
@@ -82,3 +82,15 @@ def test_each_value_is_parsed_once(spark):
     for result in (typed(rows, types), quarantine(rows, types)):
         assert result._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 2
     assert typed(rows, types).count() == 3
+
+
+def test_rows_parsed_once_split_into_both_results(spark):
+    types = {"id": "bigint", "note": "string"}
+    rows = spark.createDataFrame([("1", "NULL"), ("x", " a "), (None, "b"), ("1", "NULL")], "id string, note string")
+    parsed = parsed_rows(rows, types).persist()
+    found = lambda df: sorted(map(tuple, df.collect()), key=str)
+    assert found(sound(parsed, types)) == found(typed(rows, types)) == [(1, None), (1, None), (None, "b")]
+    assert found(failing(parsed, types)) == found(quarantine(rows, types)) == [("x", " a ", "id")]
+    for part in (sound(parsed, types), failing(parsed, types)):
+        assert "RLIKE" not in part._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+    parsed.unpersist()
