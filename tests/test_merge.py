@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stratum.operators.merge import merge_invoice_folders, newest
 from stratum.operators.sinks import ensure_database
+from stratum.operators.versions import invoice_latest
 from stratum.session import unique_name
 
 
@@ -31,3 +32,12 @@ def test_small_batches_leave_other_stored_rows_where_they_are(spark):
         assert len(kept := found.collect()) == 5 and set(map(tuple, kept)) == want
     plan = newest(stored, batch, ["id"], [F.col("edited")])._jdf.queryExecution().sparkPlan().toString()
     assert "LeftAnti, BuildRight" in plan and "BroadcastHashJoin" in plan
+
+
+def test_whole_invoices_are_dealt_out_before_they_are_sorted(spark):
+    rows = [("1", "a", "2013-01-05 00:00:00"), ("1", "b", "2013-02-01 00:00:00"), ("2", "c", "2013-01-01 00:00:00"), ("2", "c", "2013-01-01 00:00:00"),
+            (None, "d", "2013-01-01 00:00:00")]
+    latest = invoice_latest(spark.createDataFrame(rows, "InvoiceID string, Comments string, LastEditedWhen string"))
+    assert sorted(map(tuple, latest.collect()), key=str) == sorted([rows[1], rows[2], rows[4]], key=str)
+    scan, *shuffled = reversed(latest._jdf.queryExecution().sparkPlan().toString().split("Exchange"))
+    assert shuffled and "Sort" not in scan
